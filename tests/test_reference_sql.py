@@ -1,0 +1,32 @@
+"""Each query that has a DuckDB statement returns the same rows at sf0.01."""
+
+import pytest
+
+from cohortflow import plans
+from cohortflow.plans import cohort_queries as cq
+
+from oracle import assert_same
+
+QUERIES = {
+    "daily_new_user_cohorts": cq.daily_new_user_cohorts,
+    "cohort_id_file_load": cq.cohort_id_file_load,
+    "cohort_restrict": cq.cohort_restrict,
+    "first_event_per_user_day": cq.first_event_per_user_day,
+    "drop_returning_users": cq.drop_returning_users,
+    "retention_labels": cq.retention_labels,
+    "retention_label_upsert": cq.retention_label_upsert,
+    "daily_retention_rate": cq.daily_retention_rate,
+    "retention_curve": cq.retention_curve,
+    "weekly_cohort_matrix": cq.weekly_cohort_matrix,
+    "overall_retention": cq.overall_retention,
+    "label_csv_export": cq.label_csv_export,
+}
+
+
+def test_every_statement_has_a_query():
+    assert set(plans.reference_sql_names()) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same(QUERIES[name](spark, sf001), plans.reference_sql(name), sf001)
