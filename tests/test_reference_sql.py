@@ -3,30 +3,25 @@
 import pytest
 
 from cohortflow import plans
-from cohortflow.plans import cohort_queries as cq
+from cohortflow.plans import cohort_queries, feature_queries
 
 from oracle import assert_same
 
-QUERIES = {
-    "daily_new_user_cohorts": cq.daily_new_user_cohorts,
-    "cohort_id_file_load": cq.cohort_id_file_load,
-    "cohort_restrict": cq.cohort_restrict,
-    "first_event_per_user_day": cq.first_event_per_user_day,
-    "drop_returning_users": cq.drop_returning_users,
-    "retention_labels": cq.retention_labels,
-    "retention_label_upsert": cq.retention_label_upsert,
-    "daily_retention_rate": cq.daily_retention_rate,
-    "retention_curve": cq.retention_curve,
-    "weekly_cohort_matrix": cq.weekly_cohort_matrix,
-    "overall_retention": cq.overall_retention,
-    "label_csv_export": cq.label_csv_export,
-}
+MODULES = [cohort_queries, feature_queries]
+
+
+def query(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
 
 
 def test_every_statement_has_a_query():
-    assert set(plans.reference_sql_names()) <= set(QUERIES)
+    for name in plans.reference_sql_names():
+        assert callable(query(name))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", plans.reference_sql_names())
 def test_matches_reference_sql(spark, sf001, name):
-    assert_same(QUERIES[name](spark, sf001), plans.reference_sql(name), sf001)
+    assert_same(query(name)(spark, sf001), plans.reference_sql(name), sf001)
