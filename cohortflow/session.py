@@ -82,3 +82,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, for
+    inputs that are scanned several times (iterative fits, sequential trims)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

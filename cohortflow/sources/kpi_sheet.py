@@ -10,7 +10,7 @@ from cohortflow.sources.cohort_files import strip_space
 
 def _number(c):
     text = F.regexp_replace(strip_space(F.col(c)), "%$", "")
-    return F.try_cast(strip_space(text), "double")
+    return strip_space(text).try_cast("double")
 
 
 def kpi_sheet_clean(sheet: DataFrame) -> DataFrame:

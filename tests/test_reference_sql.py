@@ -3,11 +3,11 @@
 import pytest
 
 from cohortflow import plans
-from cohortflow.plans import cohort_queries, feature_queries
+from cohortflow.plans import cleaning_queries, cohort_queries, feature_queries
 
 from oracle import assert_same
 
-MODULES = [cohort_queries, feature_queries]
+MODULES = [cohort_queries, feature_queries, cleaning_queries]
 
 
 def query(name):
