@@ -9,6 +9,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _stack(row_struct_cols: list, df: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def correlation_pairs(df: DataFrame, columns: list[str], threshold: float = 0.6)
     return out.withColumn("flagged", F.coalesce(F.abs("r") > F.lit(threshold), F.lit(False)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_p_value(score: pd.Series) -> pd.Series:
     """Upper tail of the chi-square distribution with one degree of freedom."""
     return score.map(lambda s: None if pd.isna(s) else math.erfc(math.sqrt(s / 2.0))).astype("float64")
