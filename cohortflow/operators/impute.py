@@ -63,10 +63,11 @@ def _block_topk(block: pd.DataFrame, features: list[str], label: str, k: int):
 
 def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int = 5,
                donor_values=("male", "female"), target_values=("unknown",),
-               block_rows: int = DONOR_BLOCK_ROWS) -> DataFrame:
+               donor_filter=None, block_rows: int = DONOR_BLOCK_ROWS) -> DataFrame:
     """Replace ``label`` values in ``target_values``, and nulls, by the majority label of
     the ``k`` nearest donors (rows with a label in ``donor_values``) by Euclidean
-    distance over ``features`` (nulls as 0).
+    distance over ``features`` (nulls as 0).  ``donor_filter`` restricts the donors, for
+    example to training rows, so that no test row informs the fill.
 
     Distance ties go to the smaller ``(user_id, cohort_date)``; vote ties to the smaller
     label.  With fewer than ``k`` donors all are used.  Donor rows are unchanged.
@@ -74,7 +75,7 @@ def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int
     filled = df.fillna(0, subset=features)
     is_donor = F.coalesce(F.col(label).isin(list(donor_values)), F.lit(False))
     is_target = F.col(label).isNull() | F.col(label).isin(list(target_values))
-    donors = filled.filter(is_donor)
+    donors = filled.filter(is_donor if donor_filter is None else is_donor & donor_filter)
     targets = filled.filter(is_target).select(*features).distinct()
     entries = _donor_entries(donors, features, label, k)
     n_entries = entries.count()

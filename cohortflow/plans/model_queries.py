@@ -277,6 +277,45 @@ def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir
     return out
 
 
+# ----------------------------------------------------------------------------------------
+# Labels on feature rows and the full training cleaning
+
+def attach_label(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows (before filling) with their day-3 label; one row per feature row."""
+    from cohortflow.operators.cohorts import attach_label as _attach
+    t = tables(spark, root)
+    out = _attach(feature_rows(t), labels(t, 3))
+    return out.select(*KEY, "y", "observed", "SignIn", *DEMAND)
+
+
+def training_set_build(spark: SparkSession, root: str, out_path: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
+    """The full training cleaning, in order: sequential percentile trim of the counts,
+    constant path columns dropped and path nulls zeroed, mode fill of the channel count,
+    OS inferred, test traffic removed, channels grouped, cities tiered, observed labels
+    attached, train/test split, unknown gender filled from the nearest train rows and
+    other statuses filled by one seeded draw.  Written partitioned by cohort day."""
+    from cohortflow.operators import impute as I
+    from cohortflow.operators import paths as P
+    from cohortflow.plans.cleaning_queries import TRIM_STEPS
+    from cohortflow.plans.feature_queries import full_feature_rows
+    t = tables(spark, root)
+    rows = materialize(full_feature_rows(t))
+    trimmed, _ = K.percentile_trim(rows, TRIM_STEPS)
+    paths = [p for p in P.PATHS if p in trimmed.columns]
+    trimmed = trimmed.fillna(0, subset=paths)
+    trimmed = materialize(K.drop_constant_columns(trimmed, paths))
+    out = K.mode_impute(trimmed, "default_buyer")
+    out = K.city_tier(K.channel_groups(K.exclude_test_traffic(K.infer_os(out))))
+    lab = labels(t, 3).filter("observed").select(*KEY, "y")
+    out = E.train_test_split(out.join(lab, KEY, "inner"), seed=seed)
+    out = materialize(out)
+    out = I.knn_impute(out, COUNT_COLUMNS, "gender", k=5, donor_filter=F.col("split") == "train")
+    out = K.fill_defaults(K.random_category_fill(out, seed))
+    out_path = out_path or work_dir(spark, "training_set")
+    out.write.mode("overwrite").partitionBy("cohort_date").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ----------------------------------------------------------------------------------------
 # Retention breakdowns over training rows
 
