@@ -51,14 +51,38 @@ def _self_overlapping(path: list[str]) -> bool:
     return any(path[:k] == path[-k:] for k in range(1, len(path)))
 
 
-def _window_counts(tokens: DataFrame, paths: dict[str, list[str]]) -> DataFrame:
-    """Counts of non-self-overlapping paths: a match starts at every row whose next
-    tokens (by ``lead`` in sequence order) spell the path.  The window is sorted and
-    spills, so no sequence is held in memory."""
+def _window_counts(tokens: DataFrame, paths: dict[str, list[str]], bucket_seconds: int = 60) -> DataFrame:
+    """Counts of non-self-overlapping paths: a match starts at every token whose next
+    tokens spell the path, so the count is a sum over rows.
+
+    A user-day is split into buckets of ``bucket_seconds`` of event time, so that one
+    account with a very long day never lands whole in one window.  The next tokens of
+    a row come from its own bucket, or past the bucket's end from the first tokens of
+    the following non-empty buckets (a small per-bucket table).
+    """
     depth = max(len(p) for p in paths.values())
-    w = Window.partitionBy(*KEY).orderBy(*ORDER)
-    nxt = tokens.select(*KEY, F.col("token").alias("t0"),
-                        *[F.lead("token", i).over(w).alias(f"t{i}") for i in range(1, depth)])
+    ahead = depth - 1
+    bucket = F.floor(F.unix_micros(F.col("event_time").cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
+    rows = tokens.select(*KEY, *ORDER).withColumn("_b", bucket)
+    wb = Window.partitionBy(*KEY, "_b").orderBy(*ORDER)
+    wall = Window.partitionBy(*KEY, "_b")
+    ranked = (rows.withColumn("_rn", F.row_number().over(wb)).withColumn("_cnt", F.count(F.lit(1)).over(wall))
+              .select("*", *[F.lead("token", j).over(wb).alias(f"_in{j}") for j in range(1, ahead + 1)]))
+    if ahead:
+        heads = (ranked.filter(F.col("_rn") <= ahead).groupBy(*KEY, "_b")
+                 .agg(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "token"))),
+                                  lambda x: x["token"]).alias("_head")))
+        wk = Window.partitionBy(*KEY).orderBy("_b")
+        following = F.flatten(F.array(*[F.coalesce(F.lead("_head", i).over(wk), F.array().cast("array<string>"))
+                                        for i in range(1, ahead + 1)]))
+        nxt = heads.select(*KEY, "_b", F.slice(following, 1, ahead).alias("_next"))
+        ranked = ranked.join(nxt, [*KEY, "_b"], "left")
+    cols = [F.col("token").alias("t0")]
+    for j in range(1, ahead + 1):
+        past = F.col("_rn") + F.lit(j) - F.col("_cnt")
+        spill = F.when(past > 0, F.try_element_at(F.col("_next"), past.cast("int")))
+        cols.append(F.coalesce(F.col(f"_in{j}"), spill).alias(f"t{j}"))
+    nxt_tokens = ranked.select(*KEY, *cols)
     aggs = []
     for name, path in paths.items():
         cond = None
@@ -66,7 +90,7 @@ def _window_counts(tokens: DataFrame, paths: dict[str, list[str]]) -> DataFrame:
             c = F.col(f"t{i}") == F.lit(tok)
             cond = c if cond is None else cond & c
         aggs.append(F.count_if(cond).alias(name))
-    return nxt.groupBy(*KEY).agg(*aggs)
+    return nxt_tokens.groupBy(*KEY).agg(*aggs)
 
 
 _OPEN, _CLOSE = "\u0001", "\u0002"
@@ -90,7 +114,8 @@ def _regex_counts(tokens: DataFrame, paths: dict[str, list[str]]) -> DataFrame:
     return out.select(*KEY, *cols)
 
 
-def path_counts(cohorts: DataFrame, tokens: DataFrame, paths: dict | None = None) -> DataFrame:
+def path_counts(cohorts: DataFrame, tokens: DataFrame, paths: dict | None = None,
+                bucket_seconds: int = 60) -> DataFrame:
     """Non-overlapping left-to-right occurrences of each path as strictly adjacent
     tokens; null for a cohort row without tokens."""
     paths = paths or PATHS
@@ -98,7 +123,7 @@ def path_counts(cohorts: DataFrame, tokens: DataFrame, paths: dict | None = None
     general = {k: v for k, v in paths.items() if _self_overlapping(v)}
     out = cohorts.select(*KEY)
     if simple:
-        out = out.join(_window_counts(tokens, simple), KEY, "left")
+        out = out.join(_window_counts(tokens, simple, bucket_seconds), KEY, "left")
     if general:
         out = out.join(_regex_counts(tokens, general), KEY, "left")
     return out.select(*KEY, *[F.col(k).cast("long").alias(k) for k in paths])

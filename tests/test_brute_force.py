@@ -28,23 +28,26 @@ def count_paths(tokens, path):
     return n
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_path_counts_match_a_scan(spark, seed):
+@pytest.mark.parametrize("seed,bucket", [(1, 60), (2, 1), (3, 2), (4, 1)])
+def test_path_counts_match_a_scan(spark, seed, bucket):
     rnd = random.Random(seed)
     alphabet = ["a", "b", "c"]
-    paths = {"p_ab": ["a", "b"], "p_abc": ["a", "b", "c"], "p_aa": ["a", "a"], "p_aba": ["a", "b", "a"]}
+    paths = {"p_ab": ["a", "b"], "p_abc": ["a", "b", "c"], "p_aa": ["a", "a"], "p_aba": ["a", "b", "a"],
+             "p_bcab": ["b", "c", "a", "b"]}
     rows, expected = [], {}
     for u in range(40):
-        seq = [rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))]
+        seq = [rnd.choice(alphabet) for _ in range(rnd.randint(1, 16))]
         base = dt.datetime(2024, 1, 1, 8)
         for i, tok in enumerate(seq):
-            # equal event times on purpose; arrival time breaks the tie
-            rows.append((f"u{u}", D1, base + dt.timedelta(seconds=i // 2), base + dt.timedelta(seconds=i), tok))
+            # equal event times on purpose, and gaps, so buckets hold one token or several
+            sec = i // 2 + 3 * (i // 5)
+            rows.append((f"u{u}", D1, base + dt.timedelta(seconds=sec), base + dt.timedelta(seconds=i), tok))
         expected[f"u{u}"] = {k: count_paths(seq, p) for k, p in paths.items()}
     tokens = spark.createDataFrame(rows, "user_id string, cohort_date date, event_time timestamp_ntz, "
                                          "receive_time timestamp_ntz, token string")
     cohorts = tokens.select(*KEY).distinct()
-    got = {r.user_id: {k: r[k] for k in paths} for r in P.path_counts(cohorts, tokens, paths).collect()}
+    got = {r.user_id: {k: r[k] for k in paths}
+           for r in P.path_counts(cohorts, tokens, paths, bucket_seconds=bucket).collect()}
     assert got == expected
 
 
