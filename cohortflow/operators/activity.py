@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.quantiles import exact_group_quantile
 from cohortflow.operators.features import campaign_views
 
 LOGIN = "firstLogin"
@@ -52,7 +53,8 @@ def top_campaign_titles(events: DataFrame, k: int = 10) -> DataFrame:
 
 def late_arrivals(events: DataFrame, late_after_s: float = 600.0, q: float = 0.99) -> DataFrame:
     """Per event day: rows, rows arriving more than ``late_after_s`` late, the largest and
-    the ``q``-quantile delay (linear interpolation) and rows out of order: received
+    the exact ``q``-quantile delay (linear interpolation, computed by a bracketing
+    selection rather than one buffer per day) and rows out of order: received
     after a row of the same user that happened later.
 
     Order is checked within each user and arrival day; each group's first row is
@@ -72,7 +74,10 @@ def late_arrivals(events: DataFrame, late_after_s: float = 600.0, q: float = 0.9
     p_rt = F.coalesce(F.col("p_rt"), F.col("prev.receive_time"))
     p_et = F.when(F.col("p_rt").isNotNull(), F.col("p_et")).otherwise(F.col("prev.event_time"))
     ooo = (p_rt < F.col("receive_time")) & (F.col("event_time") < p_et)
-    return (joined.groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("delay") > late_after_s).alias("late_rows"),
-                 F.max("delay").alias("max_delay_s"), F.percentile("delay", F.lit(q)).alias("p99_delay_s"),
-                 F.count_if(F.coalesce(ooo, F.lit(False))).alias("out_of_order")))
+    per_day = (joined.groupBy("event_date")
+               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("delay") > late_after_s).alias("late_rows"),
+                    F.max("delay").alias("max_delay_s"),
+                    F.count_if(F.coalesce(ooo, F.lit(False))).alias("out_of_order")))
+    p99 = exact_group_quantile(rows, ["event_date"], "delay", q, "p99_delay_s")
+    return per_day.join(p99, "event_date", "left").select("event_date", "n_rows", "late_rows", "max_delay_s",
+                                                          "p99_delay_s", "out_of_order")

@@ -3,8 +3,8 @@
 Exact k-nearest-neighbour vote.  Activity vectors are small counts, so many rows share
 a vector: donors are collapsed to distinct vectors, keeping per vector only the ``k``
 donors that could ever be chosen (smallest keys), and targets are collapsed the same
-way, since equal vectors get equal answers.  The donor set is shipped to the tasks in
-blocks of a checked size; each task scores its targets against a block with NumPy, and
+way, since equal vectors get equal answers.  The donor set is broadcast to the
+tasks in blocks of a checked size; each task scores its targets against a block with NumPy, and
 the per-block candidates are merged by a grouped top-k.
 """
 
@@ -28,21 +28,25 @@ def _donor_entries(donors: DataFrame, features: list[str], label: str, k: int) -
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn"))
 
 
-def _block_topk(block: pd.DataFrame, features: list[str], label: str, k: int):
-    """A ``mapInPandas`` function: for each target vector, the ``k`` nearest entries of
-    ``block`` by (distance, user_id, cohort_date), all kept on equal distances."""
+def _block_arrays(block: pd.DataFrame, features: list[str], label: str):
+    """A donor block as arrays sorted by key: vectors, keys and labels."""
     block = block.sort_values(KEY, kind="stable").reset_index(drop=True)
-    dvec = block[features].to_numpy(dtype=np.int64)
-    keys = block[KEY]
-    labels = block[label].to_numpy()
-    order_rank = np.arange(len(block))
+    return (block[features].to_numpy(dtype=np.int64), block[KEY[0]].tolist(), block[KEY[1]].tolist(),
+            block[label].tolist())
+
+
+def _block_topk(shared, features: list[str], k: int):
+    """A ``mapInPandas`` function: for each target vector, the ``k`` nearest entries of
+    the broadcast block by (distance, user_id, cohort_date)."""
 
     def run(batches):
+        dvec, users, days, labels = shared.value
+        order_rank = np.arange(len(users))
         for pdf in batches:
-            if pdf.empty or len(block) == 0:
+            if pdf.empty or len(users) == 0:
                 continue
             tvec = pdf[features].to_numpy(dtype=np.int64)
-            step = max(1, 4_000_000 // max(1, len(block)))
+            step = max(1, 4_000_000 // max(1, len(users)))
             out = []
             for s in range(0, len(tvec), step):
                 part = tvec[s:s + step]
@@ -54,8 +58,7 @@ def _block_topk(block: pd.DataFrame, features: list[str], label: str, k: int):
                     cand = cand[np.lexsort((order_rank[cand], d[i][cand]))][:kk]
                     row = {f: part[i, j] for j, f in enumerate(features)}
                     for c in cand:
-                        out.append({**row, "_dist": int(d[i, c]), "_u": keys.iat[c, 0],
-                                    "_d": keys.iat[c, 1], "_label": labels[c]})
+                        out.append({**row, "_dist": int(d[i, c]), "_u": users[c], "_d": days[c], "_label": labels[c]})
             if out:
                 yield pd.DataFrame(out)
     return run
@@ -86,9 +89,11 @@ def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int
     schema = ", ".join(f"{f} long" for f in features) + ", _dist long, _u string, _d date, _label string"
     candidates = None
     keyed = entries.withColumn("_block", F.pmod(F.xxhash64(*KEY), F.lit(blocks)))
+    shared = []
     for b in range(blocks):
         block = keyed.filter(F.col("_block") == b).drop("_block").toPandas()
-        cand = targets.mapInPandas(_block_topk(block, features, label, k), schema)
+        shared.append(spark.sparkContext.broadcast(_block_arrays(block, features, label)))
+        cand = targets.mapInPandas(_block_topk(shared[-1], features, k), schema)
         candidates = cand if candidates is None else candidates.unionByName(cand)
     w = Window.partitionBy(*features).orderBy("_dist", "_u", "_d")
     top = candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)

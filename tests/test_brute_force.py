@@ -126,3 +126,17 @@ def test_kmeans_laws_on_planted_clusters(spark):
     tss = float(((pts - pts.mean(axis=0)) ** 2).sum())
     assert sweep[1] == pytest.approx(tss)
     assert all(0 <= v <= tss + 1e-9 for v in sweep.values())
+
+
+@pytest.mark.parametrize("q", [0.0, 0.25, 0.99, 1.0])
+def test_group_quantile_is_exact(spark, q):
+    from cohortflow.functions.quantiles import exact_group_quantile
+    rnd = np.random.default_rng(3)
+    rows = [("a", float(v)) for v in rnd.exponential(size=5000)] + [("b", 1.0), ("b", 1.0), ("b", 3.0)] + \
+        [("c", 2.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.quantile for r in exact_group_quantile(df, ["g"], "v", q, accuracy=100).collect()}
+    for g in "abc":
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12)
+    assert "d" not in got
