@@ -119,3 +119,18 @@ def label_csv_export(spark: SparkSession, root: str, out_path: str | None = None
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("cohort_date", T.DateType()),
                            T.StructField("y", T.IntegerType()), T.StructField("observed", T.BooleanType())])
     return sinks.read_csv(spark, out_path, schema)
+
+
+def retention_by_first_action(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Day-N retention of kept new users with an observed label, by the first thing they
+    did on the signup day after logging in: the event of their earliest non-login row
+    (ties by arrival time, then event name), or 'none' when there is no such row."""
+    t = tables(spark, root)
+    rows = kept_rows(t).join(labels(t, n).filter("observed"), KEY, "inner")
+    acts = (t.app_events.filter(F.col("event") != "firstLogin")
+            .groupBy(F.col("distinct_id").alias("user_id"), F.col("event_date").alias("cohort_date"))
+            .agg(F.min(F.struct("event_time", "receive_time", "event")).alias("_first")))
+    joined = rows.join(acts, KEY, "left")
+    out = (joined.groupBy(F.coalesce(F.col("_first.event"), F.lit("none")).alias("first_action"))
+           .agg(F.count(F.lit(1)).alias("new_users"), F.count_if(F.col("y") == 1).alias("retained")))
+    return out.withColumn("rate", F.col("retained") / F.col("new_users"))

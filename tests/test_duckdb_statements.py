@@ -18,10 +18,10 @@ def query(name):
 
 
 def test_every_statement_has_a_query():
-    for name in plans.reference_sql_names():
+    for name in plans.duckdb_statement_names():
         assert callable(query(name))
 
 
-@pytest.mark.parametrize("name", plans.reference_sql_names())
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(query(name)(spark, sf001), plans.reference_sql(name), sf001)
+@pytest.mark.parametrize("name", plans.duckdb_statement_names())
+def test_matches_duckdb_statement(spark, sf001, name):
+    assert_same(query(name)(spark, sf001), plans.duckdb_statement(name), sf001)
