@@ -87,8 +87,9 @@ def total_sum_of_squares(df: DataFrame, columns: list[str]) -> float:
 
 
 def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int, init: str):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="w", featuresCol="features",
-                   initMode=init, tol=1e-6).fit(points)
+    from cohortflow.ml.models import retry_transient
+    est = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="w", featuresCol="features", initMode=init, tol=1e-6)
+    model = retry_transient(lambda: est.fit(points))
     return model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
 
 
