@@ -10,7 +10,7 @@ from cohortflow.operators import cleaning as K
 from cohortflow.operators import features as FT
 from cohortflow.operators import impute as I
 from cohortflow.operators import paths as P
-from cohortflow.plans.common import (COUNT_COLUMNS, DEMAND, cohort_rows, feature_rows, kept_rows, labels,
+from cohortflow.plans.common import (COUNT_COLUMNS, DEMAND, cohort_rows, feature_rows, kept_rows,
                                      tables, tokens)
 from cohortflow.session import materialize
 from cohortflow.sources.kpi_sheet import kpi_sheet_clean as _kpi_clean

@@ -6,7 +6,6 @@ stages scan several times are checkpointed in the shared folder first.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,15 +255,17 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, out_dir: str | None =
 
 def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir: str | None = None,
                        out_path: str | None = None) -> DataFrame:
-    """Score the kept cohort rows of the last ``days`` cohort days with a bundle trained
-    on the earlier days; nothing is fitted on the scored rows and none are trimmed.
+    """Score the kept cohort rows of the last ``days`` cohort days (distinct days with
+    new users) with a bundle trained on the earlier days; nothing is fitted on the
+    scored rows and none are trimmed.
     The predicted-churn list is written beside."""
     t = tables(spark, root)
     kept = kept_rows(t)
-    last = kept.agg(F.max("cohort_date")).first()[0]
-    if last is None:
+    cohort_days = [r[0] for r in kept.select("cohort_date").distinct().orderBy(F.desc("cohort_date"))
+                   .limit(days).collect()]
+    if not cohort_days:
         return spark.createDataFrame([], "user_id string, cohort_date date, probability double, churn_predicted int")
-    first_scored = last - dt.timedelta(days=days - 1)
+    first_scored = min(cohort_days)
     if bundle_dir is None:
         bundle_dir = work_dir(spark, "scoring_bundle")
         train_forest_bundle(t, bundle_dir, kept=kept.filter(F.col("cohort_date") < F.lit(first_scored)))

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow.operators import cleaning as K
 from cohortflow.operators import cohorts as C
