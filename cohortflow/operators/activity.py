@@ -51,20 +51,22 @@ def top_campaign_titles(events: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def late_arrivals(events: DataFrame, late_after_s: float = 600.0, q: float = 0.99) -> DataFrame:
+def late_arrivals(events: DataFrame, late_after_s: float = 600.0, q: float = 0.99,
+                  bucket_seconds: int = 3600) -> DataFrame:
     """Per event day: rows, rows arriving more than ``late_after_s`` late, the largest and
     the exact ``q``-quantile delay (linear interpolation, computed by a bracketing
     selection rather than one buffer per day) and rows out of order: received
     after a row of the same user that happened later.
 
-    Order is checked within each user and arrival day; each group's first row is
-    compared with the last row of the user's previous arrival day, so no user's whole
-    history lands in one window.
+    Order is checked within each user and arrival bucket (``bucket_seconds`` of receive
+    time); each bucket's first row is compared with the last row of the user's previous
+    non-empty bucket, so no user's whole history lands in one window.
     """
     delay = (F.unix_micros(F.col("receive_time").cast("timestamp"))
              - F.unix_micros(F.col("event_time").cast("timestamp"))) / F.lit(1e6)
     rows = events.select("distinct_id", "event_date", "event_time", "receive_time",
-                         F.to_date("receive_time").alias("rday"), delay.alias("delay"))
+                         F.floor(F.unix_micros(F.col("receive_time").cast("timestamp"))
+                                 / F.lit(bucket_seconds * 1_000_000)).alias("rday"), delay.alias("delay"))
     w = Window.partitionBy("distinct_id", "rday").orderBy("receive_time", "event_time")
     ordered = rows.withColumn("p_rt", F.lag("receive_time").over(w)).withColumn("p_et", F.lag("event_time").over(w))
     last = (rows.groupBy("distinct_id", "rday").agg(F.max(F.struct("receive_time", "event_time")).alias("last")))
