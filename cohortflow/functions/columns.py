@@ -46,3 +46,24 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# Naive (timestamp_ntz) times carry no zone.  These conversions read them as if they
+# were UTC, so arithmetic on them never depends on the session time zone.
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a naive time, by the wall clock."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(c))
+
+
+def ntz_as_instant(c: Column | str) -> Column:
+    """A naive time as the instant with the same UTC wall clock (for watermarks)."""
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def instant_as_ntz(c: Column | str) -> Column:
+    """The inverse of ``ntz_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _epoch_ntz())

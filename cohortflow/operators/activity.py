@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import ntz_micros
 from cohortflow.functions.quantiles import exact_group_quantile
 from cohortflow.operators.features import campaign_views
 
@@ -62,11 +63,10 @@ def late_arrivals(events: DataFrame, late_after_s: float = 600.0, q: float = 0.9
     time); each bucket's first row is compared with the last row of the user's previous
     non-empty bucket, so no user's whole history lands in one window.
     """
-    delay = (F.unix_micros(F.col("receive_time").cast("timestamp"))
-             - F.unix_micros(F.col("event_time").cast("timestamp"))) / F.lit(1e6)
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("receive_time")) / F.lit(1e6)
     rows = events.select("distinct_id", "event_date", "event_time", "receive_time",
-                         F.floor(F.unix_micros(F.col("receive_time").cast("timestamp"))
-                                 / F.lit(bucket_seconds * 1_000_000)).alias("rday"), delay.alias("delay"))
+                         F.floor(ntz_micros("receive_time") / F.lit(bucket_seconds * 1_000_000)).alias("rday"),
+                         delay.alias("delay"))
     w = Window.partitionBy("distinct_id", "rday").orderBy("receive_time", "event_time")
     ordered = rows.withColumn("p_rt", F.lag("receive_time").over(w)).withColumn("p_et", F.lag("event_time").over(w))
     last = (rows.groupBy("distinct_id", "rday").agg(F.max(F.struct("receive_time", "event_time")).alias("last")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
+from cohortflow.functions.columns import ntz_micros
 
 # Events and screens that make up click paths.  Screens: home, article, curator page,
 # top curators list, newest curators list, curator categories list, discover curators.
@@ -62,7 +63,7 @@ def _window_counts(tokens: DataFrame, paths: dict[str, list[str]], bucket_second
     """
     depth = max(len(p) for p in paths.values())
     ahead = depth - 1
-    bucket = F.floor(F.unix_micros(F.col("event_time").cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
+    bucket = F.floor(ntz_micros("event_time") / F.lit(bucket_seconds * 1_000_000))
     rows = tokens.select(*KEY, *ORDER).withColumn("_b", bucket)
     wb = Window.partitionBy(*KEY, "_b").orderBy(*ORDER)
     wall = Window.partitionBy(*KEY, "_b")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import instant_as_ntz
 from cohortflow.operators.features import campaign_views
 from cohortflow.streaming.source import LATENESS, overwrite_batch, with_event_watermark
 
@@ -15,7 +16,7 @@ def start_campaign_view_counts(stream: DataFrame, table_path: str, checkpoint: s
     the watermark, after which no row for it can arrive."""
     counts = (with_event_watermark(campaign_views(stream), lateness)
               .groupBy(F.window("_et", "1 hour"), "title").agg(F.count(F.lit(1)).alias("views"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "title", "views"))
+              .select(instant_as_ntz(F.col("window.start")).alias("window_start"), "title", "views"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, table_path, batch_id)

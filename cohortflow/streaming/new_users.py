@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import ntz_as_instant
 from cohortflow.streaming.source import overwrite_batch
 
 LOGIN = "firstLogin"
@@ -17,7 +18,7 @@ def start_daily_new_users(stream: DataFrame, table_path: str, checkpoint: str, l
     arrive).  Each micro-batch appends its per-day count of new pairs under its batch
     id; the running count of a day is the sum over batches."""
     logins = (stream.filter(F.col("event") == login_event)
-              .select("distinct_id", "event_date", F.col("event_date").cast("timestamp").alias("_day"))
+              .select("distinct_id", "event_date", ntz_as_instant(F.col("event_date").cast("timestamp_ntz")).alias("_day"))
               .withWatermark("_day", f"{lateness_days + 1} days")
               .dropDuplicates(["distinct_id", "_day"]))
 

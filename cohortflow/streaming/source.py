@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import ntz_as_instant
 from cohortflow.sources.tables import SCHEMAS
 
 LATENESS = "3 days"
@@ -20,7 +21,7 @@ def event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
 
 def with_event_watermark(df: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Add ``_et``, the event time as a timestamp, watermarked by the lateness bound."""
-    return df.withColumn("_et", F.col("event_time").cast("timestamp")) \
+    return df.withColumn("_et", ntz_as_instant("event_time")) \
         .withWatermark("_et", f"{lateness} {SLACK}")
 
 

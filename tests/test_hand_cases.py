@@ -244,3 +244,16 @@ def test_feature_plans_have_no_python_udf(spark, sf001):
                cleaning_queries.clean_quick(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_naive_time_arithmetic_ignores_the_session_zone(spark):
+    from cohortflow.functions.columns import instant_as_ntz, ntz_as_instant, ntz_micros
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 01:30:00' AS a, TIMESTAMP_NTZ'2024-03-10 03:30:00.25' AS b")
+        row = df.select((ntz_micros("b") - ntz_micros("a")).alias("d"),
+                        instant_as_ntz(ntz_as_instant("b")).alias("back")).first()
+        assert row.d == 7_200_250_000 and row.back == dt.datetime(2024, 3, 10, 3, 30, 0, 250000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
