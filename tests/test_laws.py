@@ -153,3 +153,13 @@ def test_label_never_enters_the_features():
 def test_scaling_check_passes_on_real_rows(spark, sf001):
     rows = {r.split: r for r in model_queries.scaling_check(spark, sf001).collect()}
     assert rows["train"].passed and rows["train"].max_scaled == 1.0 and rows["test"].passed
+
+
+def test_folds_are_exactly_stratified(spark):
+    rows = [(f"{i:024x}", D1, 1 if i % 3 == 0 else 0) for i in range(1001)]
+    df = spark.createDataFrame(rows, "user_id string, cohort_date date, y int")
+    folds = M.stratified_folds(df, "y", 5, buckets=7).collect()
+    assert len(folds) == 1001
+    for cls in (0, 1):
+        sizes = [sum(1 for r in folds if r.y == cls and r.fold == f) for f in range(5)]
+        assert max(sizes) - min(sizes) <= 1
