@@ -45,7 +45,7 @@ def split_rows(t, kept: DataFrame | None = None) -> DataFrame:
 
 def scaled_rows(t) -> tuple[DataFrame, dict]:
     """Split rows with the seven counts scaled to the train range (checkpointed)."""
-    rows = materialize(split_rows(t).select(*KEY, "y", "split", *COUNT_COLUMNS))
+    rows = materialize(split_rows(t).select(*KEY, "y", "split", *COUNT_COLUMNS).orderBy(*KEY))
     return E.minmax_scale(rows, COUNT_COLUMNS, fit_on=rows.filter(F.col("split") == "train"))
 
 
@@ -177,7 +177,7 @@ def grid_search_cv(spark: SparkSession, root: str, grid=None, folds: int = 5) ->
 
 def build_bundle_inputs(t, kept: DataFrame | None = None):
     """Split training rows, the fitted encoding state and the model frame."""
-    rows = materialize(split_rows(t, kept))
+    rows = materialize(split_rows(t, kept).orderBy(*KEY))
     train = rows.filter(F.col("split") == "train")
     ranges = E.fit_ranges(train, COUNT_COLUMNS)
     scaled = E.minmax_apply(rows.select(*KEY, "split", *COUNT_COLUMNS), ranges)
