@@ -317,6 +317,38 @@ def training_set_build(spark: SparkSession, root: str, out_path: str | None = No
     return spark.read.parquet(out_path)
 
 
+def feature_drift_report(spark: SparkSession, root: str, days: int = 7, floor_share: float = 1e-4) -> DataFrame:
+    """Drift of the first-day counts between the last ``days`` cohort days (recent) and
+    all earlier kept cohort days (base): per feature the row counts, both means and the
+    population stability index over the bins 0, 1, 2 and 3 or more, with a bin share
+    of 0 counted as ``floor_share``.  A high index says the bundle sees new behaviour."""
+    t = tables(spark, root)
+    kept = kept_rows(t)
+    recent_days = [r[0] for r in kept.select("cohort_date").distinct().orderBy(F.desc("cohort_date"))
+                   .limit(days).collect()]
+    rows = K.fill_defaults(feature_rows(t, kept)).withColumn(
+        "window", F.when(F.col("cohort_date").isin(recent_days), "recent").otherwise("base"))
+    long = rows.select("window", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"),
+                                                              F.col(c).cast("long").alias("v"))
+                                                     for c in COUNT_COLUMNS])).alias("s")).select("window", "s.*")
+    per_bin = (long.groupBy("feature", F.least(F.col("v"), F.lit(3)).alias("bin"))
+               .agg(F.count_if(F.col("window") == "base").alias("nb"),
+                    F.count_if(F.col("window") == "recent").alias("nr")))
+    totals = long.groupBy("feature").agg(
+        F.count_if(F.col("window") == "base").alias("n_base"), F.count_if(F.col("window") == "recent").alias("n_recent"),
+        F.avg(F.when(F.col("window") == "base", F.col("v"))).alias("mean_base"),
+        F.avg(F.when(F.col("window") == "recent", F.col("v"))).alias("mean_recent"))
+    bins = totals.select("feature", F.explode(F.array(*[F.lit(b) for b in range(4)])).alias("bin"))
+    filled = bins.join(per_bin, ["feature", "bin"], "left").fillna(0, subset=["nb", "nr"]).join(totals, "feature")
+    pb = F.greatest(F.coalesce(F.try_divide(F.col("nb").cast("double"), F.col("n_base")), F.lit(0.0)),
+                    F.lit(floor_share))
+    pr = F.greatest(F.coalesce(F.try_divide(F.col("nr").cast("double"), F.col("n_recent")), F.lit(0.0)),
+                    F.lit(floor_share))
+    term = (pr - pb) * F.log(pr / pb)
+    out = filled.groupBy("feature", "n_base", "n_recent", "mean_base", "mean_recent").agg(F.sum(term).alias("psi"))
+    return out.select("feature", "n_base", "n_recent", "mean_base", "mean_recent", "psi")
+
+
 # ----------------------------------------------------------------------------------------
 # Retention breakdowns over training rows
 
