@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +51,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, total: int,
     return joined.select(*rows.columns, *(found[c].alias(c) for c in values))
 
 
-def blocks(values: list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of ``values`` with about ``most`` characters each, to bound a task's memory."""
-    start = chars = 0
-    for i, value in enumerate(values):
-        chars += len(value)
-        if chars >= most:
-            yield start, i + 1
-            start, chars = i + 1, 0
-    if start < len(values):
-        yield start, len(values)
+def blocks(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut ``batch`` into slices with about ``most`` bytes of ``text`` each, to bound a task's
+    memory; each slice comes with its texts."""
+    size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+    block = np.cumsum(size) // most
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(size)] if len(size) else [0]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        part = batch.slice(a, b - a)
+        yield part, part.column("text").to_pylist()

@@ -120,18 +120,17 @@ def cut_pieces(docs: DataFrame, width: int, vocabulary_text: str, spaces: str, e
     def cut(batches):
         words = encoder(shared.value, spaces)
         for batch in batches:
-            values = batch.column("text").to_pylist()
-            for a, b in blocks(values):
-                ids, bounds = words.encode(values[a:b], end)
+            for part, values in blocks(batch):
+                ids, bounds = words.encode(values, end)
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // width)
-                doc = np.repeat(np.arange(b - a), pieces)
+                doc = np.repeat(np.arange(len(values)), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(width, sizes[doc] - piece * width)
                 first, ids = bounds[doc] + piece * width, ids.astype("<u4")
                 crc = [zlib.crc32(ids[i:j]) for i, j in zip(first, first + length)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a).take(pa.array(doc)), pa.array(piece, pa.int32()),
+                    [part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()),
                      pa.array(piece * width), pa.array(length), pa.array(crc, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
 

@@ -39,11 +39,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_text: str, spaces:
     def encode(batches):
         words = encoder(shared.value, spaces)
         for batch in batches:
-            values = batch.column("text").to_pylist()
-            for a, b in blocks(values):
-                ids, bounds = words.encode(values[a:b], end)
+            for part, values in blocks(batch):
+                ids, bounds = words.encode(values, end)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(bounds[1:] - bounds[:-1]),
+                    [part.column("doc_id"), pa.array(bounds[1:] - bounds[:-1]),
                      pa.ListArray.from_arrays(pa.array(bounds.astype("int32")), pa.array(ids))],
                     ["doc_id", "n_tokens", "ids"])
 

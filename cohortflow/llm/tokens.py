@@ -10,13 +10,17 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
 # A space that starts a word; vocabularies with leading spaces cut right before it.
 _WORD_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)|\x00")
+# Western letters, which normalisers treat one by one, and marks that end a run of letters.
+_LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
+_MARKS = ".,!?;:#$%&*|"
+_PLAIN_WORD = re.compile(f" ?[{''.join(_LETTERS)}]+")
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -30,20 +34,28 @@ class WordEncoder:
     """``spaces`` says what the vocabulary does with the space before a word: "dropped", or
     "leading" if it belongs to the word.  At most ``most`` words are remembered."""
 
-    def __init__(self, vocabulary_text: str, spaces: str, most: int = 400_000):
+    def __init__(self, vocabulary_text: str, spaces: str, most: int = 600_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary_text)
         self.cut = {"dropped": self._cut_dropped, "leading": self._cut_leading}[spaces]
         self.most = most
-        self._forget()
-
-    def _forget(self) -> None:
+        normal, mapped = self.tokenizer.normalizer, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): mapped.pre_tokenize_str(normal.normalize_str(c) if normal else c)[0][0] for c in [" ", *_LETTERS]}
+        self.ends: dict[str, list[int]] = {}
         self.index: dict[str, int] = {}
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.int32)
 
+    def _forget(self) -> None:
+        """Keep the half that was learned first: frequent words turn up early."""
+        half = len(self.index) // 2
+        self.index = dict(islice(self.index.items(), half))
+        self.starts, self.sizes = self.starts[:half], self.sizes[:half]
+        self.pool = self.pool[:self.sizes.sum()]
+
     @staticmethod
     def _cut_dropped(text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
@@ -55,14 +67,37 @@ class WordEncoder:
             return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
         return text.replace(" ", "\x00 ").split("\x00")
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  A run of letters, which most words are but for marks at the end,
+        goes straight to the vocabulary's merges; other words take the whole way."""
+        ids, others, tokenize = [], [], self.tokenizer.model.tokenize
+        for i, word in enumerate(words):
+            run = word.rstrip(_MARKS)
+            if _PLAIN_WORD.fullmatch(run):
+                found = [t.id for t in tokenize(run.translate(self.letters))]
+                if len(run) < len(word):
+                    end = word[len(run):]
+                    if end not in self.ends:
+                        self.ends = {} if len(self.ends) > 10_000 else self.ends
+                        self.ends[end] = self.tokenizer.encode(end, add_special_tokens=False).ids
+                    found += self.ends[end]
+                ids.append(found)
+            else:
+                others.append(i)
+                ids.append([])
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded):
+            ids[i] = e.ids
+        return ids
+
     def _learn(self, words: set[str]) -> None:
         new = list(words.difference(self.index))
         if not new:
             return
         if len(self.index) + len(new) > self.most:
             self._forget()
-            new = list(words)
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            new = list(words.difference(self.index))
+        ids = self._encode_words(new)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
