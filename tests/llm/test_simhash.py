@@ -20,9 +20,10 @@ def plain_fingerprint(text):
 
 def plain_groups(points, distance):
     """The smallest index reachable from each point."""
-    root = list(range(len(points)))
-    for _ in points:
-        root = [min(root[j] for j, q in enumerate(points) if bin(p ^ q).count("1") <= distance) for p in points]
+    near = [[j for j, q in enumerate(points) if (p ^ q).bit_count() <= distance] for p in points]
+    root, before = list(range(len(points))), None
+    while root != before:
+        root, before = [min(root[j] for j in js) for js in near], root
     return root
 
 
