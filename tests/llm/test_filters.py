@@ -93,7 +93,7 @@ def test_recurring_lines_stay_once(docs):
     shared, log = prose(1, 55), "user 17 logged in from the {} office on day 2024-05-0{} at noon"
     rows = [(i, f"{prose(10 + i)}\n{shared if i % 2 else prose(50 + i)}\n{log.format(['east', 'west', 'old'][i % 3], i)}\nhi\n\n{prose(80 + i)}") for i in range(9)]
     rows += [(20, rows[3][1]), (21, prose(99) + "\n" + prose(98)), (22, None), (None, rows[3][1])]
-    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs(rows)).collect()}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs(rows), least_short=11).collect()}
     assert 20 not in got and got[22] is None and got[None] == rows[3][1] and got[21] == rows[10][1] and got[0] == rows[0][1]
     for i in range(1, 9):
         lines = rows[i][1].split("\n")
