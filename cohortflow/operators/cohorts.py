@@ -63,8 +63,7 @@ def active_days(events: DataFrame) -> DataFrame:
 
 
 def last_event_date(events: DataFrame) -> dt.date | None:
-    """Largest ``event_date``: one scalar, answered from parquet footers when
-    aggregate push-down is on."""
+    """Largest ``event_date``: one scalar from a scan of that column."""
     return events.agg(F.max("event_date")).first()[0]
 
 

@@ -80,13 +80,13 @@ def align_columns(df: DataFrame, columns: list[str], keep: list[str] | None = No
     return df.select(*keep, *columns)
 
 
-def balanced_class_weights(df: DataFrame, label: str = "y", out: str = "weight") -> DataFrame:
-    """Row weight ``n / (classes * n_class)``.  The class counts are one small aggregate."""
+def balanced_class_weights(df: DataFrame, label: str = "y", out: str = "weight", classes: int = 2) -> DataFrame:
+    """Row weight ``n / (classes * n_class)``, also where a class has no rows.  The class counts are one small aggregate."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    n, k = sum(counts.values()), len(counts)
+    n = sum(counts.values())
     expr = None
     for cls, m in counts.items():
-        w = F.lit(n / (k * m))
+        w = F.lit(n / (classes * m))
         expr = F.when(F.col(label) == F.lit(cls), w) if expr is None else expr.when(F.col(label) == F.lit(cls), w)
     return df.withColumn(out, expr.cast("double") if expr is not None else F.lit(None).cast("double"))
 

@@ -215,16 +215,25 @@ def campaign_title_vocabulary(views: DataFrame) -> list[str]:
     return [r[0] for r in views.select("title").distinct().orderBy("title").collect()]
 
 
-def campaign_page_pivot(cohorts: DataFrame, views: DataFrame, titles: list[str] | None = None,
-                        prefix: str = "") -> DataFrame:
-    """One column per campaign title (the vocabulary), views on the cohort day, 0 if none."""
+def campaign_page_pivot(cohorts: DataFrame, views: DataFrame, titles: list[str] | None = None) -> DataFrame:
+    """One column per campaign title (the vocabulary), views on the cohort day, 0 if none.
+
+    Titles may hold any characters or differ only in case, so columns are numbered; each carries its
+    title as metadata, which Parquet files keep (see ``page_titles``)."""
     if titles is None:
         titles = campaign_title_vocabulary(views)
-    pivoted = views.groupBy(*KEY).pivot("title", titles).agg(F.sum("views"))
-    renamed = pivoted.select(*KEY, *[F.col(f"`{t}`").alias(prefix + t) for t in titles]) \
-        if prefix else pivoted
-    out = _left(cohorts, renamed)
-    return out.fillna(0, subset=[prefix + t for t in titles]) if titles else out
+    if not titles:
+        return cohorts.select(*KEY)
+    number = F.array_position(F.array(*map(F.lit, titles)), F.col("title"))
+    pivoted = views.withColumn("_page", number).groupBy(*KEY).pivot("_page", list(range(1, len(titles) + 1))).agg(F.sum("views"))
+    out = _left(cohorts, pivoted)
+    return out.select(*cohorts.columns, *[F.coalesce(F.col(str(i)), F.lit(0)).alias(f"page_{i:04d}", metadata={"title": t})
+                                          for i, t in enumerate(titles, 1)])
+
+
+def page_titles(df: DataFrame) -> dict[str, str]:
+    """The title behind each column of a campaign pivot."""
+    return {f.name: f.metadata["title"] for f in df.schema.fields if "title" in f.metadata}
 
 
 def extra_first_day_features(cohorts: DataFrame, shop_orders: DataFrame, group_orders: DataFrame,
@@ -234,4 +243,4 @@ def extra_first_day_features(cohorts: DataFrame, shop_orders: DataFrame, group_o
     views = campaign_page_views(cohorts, events)
     return (first_order_flag(cohorts, shop_orders)
             .join(group_purchase_flags(cohorts, group_orders), KEY, "left")
-            .join(campaign_page_pivot(cohorts, views, titles, prefix="page_"), KEY, "left"))
+            .join(campaign_page_pivot(cohorts.select(*KEY), views, titles), KEY, "left"))

@@ -46,8 +46,10 @@ def categorical_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     top = freq.groupBy("column_name").agg(
         F.sum("freq").alias("n"), F.count(F.lit(1)).alias("distinct_values"),
         F.min(F.struct((-F.col("freq")).alias("neg"), F.col("value"))).alias("best"))
-    return top.select("column_name", "n", "distinct_values", F.col("best.value").alias("top"),
-                      (-F.col("best.neg")).alias("freq"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(top, "column_name", "left").select(  # a column without values has a row too
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+        F.col("best.value").alias("top"), F.coalesce(-F.col("best.neg"), F.lit(0)).alias("freq"))
 
 
 def correlation_pairs(df: DataFrame, columns: list[str], threshold: float = 0.6) -> DataFrame:

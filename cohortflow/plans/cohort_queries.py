@@ -83,8 +83,10 @@ def upsert_labels(t, table_path: str, run_days, n: int = 3) -> None:
         return
 
     days = [d - dt.timedelta(days=n) for d in run_days]
-    cohorts = C.new_user_cohort(t.app_events).filter(F.col("cohort_date").isin(days))
-    rows = C.retention_label(cohorts, t.app_events, n).filter("observed").select(*KEY, "y")
+    cohorts = C.new_user_cohort(t.app_events.filter(F.col("event_date").isin(days)))
+    targets = t.app_events.filter(F.col("event_date").isin(list(run_days)))
+    last = C.last_event_date(t.app_events)
+    rows = C.retention_label(cohorts, targets, n, last).filter("observed").select(*KEY, "y")
     sinks.upsert_partitions(rows, table_path, "cohort_date")
 
 

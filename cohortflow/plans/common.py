@@ -41,25 +41,16 @@ def labels(t: Tables, n: int = 3, cohorts: DataFrame | None = None, max_date=Non
 def feature_rows(t: Tables, kept: DataFrame | None = None) -> DataFrame:
     """Kept cohort rows with the first-day features, nulls not yet filled."""
     kept = kept_rows(t) if kept is None else kept
-    act = FT.first_day_activity(t.app_events)
-    dev = act.select(*KEY, "os", "city")
-    demand = act.select(*KEY, *DEMAND)
+    act = FT.first_day_activity(t.app_events).select(*KEY, "os", "city", *DEMAND)
     prof = FT.account_rows(t.app_users).select(*KEY, "gender", FT.decode_status("status").alias("status"),
                                                F.col("from_channel").alias("fromchannel"))
     member = FT.member_center_features(kept, t.points_logs, t.checkin_logs)
     overlap = FT.default_channel_overlap(kept, t.user_logs)
-    out = (kept.select(*KEY).join(dev, KEY, "left").join(prof, KEY, "left").join(demand, KEY, "left")
+    out = (kept.select(*KEY).join(act, KEY, "left").join(prof, KEY, "left")
            .join(member, KEY, "left").join(overlap, KEY, "left"))
     return out.fillna(0, subset=DEMAND).select(*KEY, *FEATURE_COLUMNS)
 
 
-def training_rows(t: Tables, n: int = 3) -> DataFrame:
-    """Feature rows whose day-N label is observed, with ``y``."""
-    feats = feature_rows(t)
-    lab = labels(t, n).filter("observed").select(*KEY, "y")
-    return feats.join(lab, KEY, "inner")
-
-
 def tokens(t: Tables, cohorts: DataFrame | None = None) -> DataFrame:
     cohorts = cohort_rows(t) if cohorts is None else cohorts
     return P.action_tokens(t.app_events, cohorts)

@@ -106,8 +106,9 @@ def first_day_features(spark: SparkSession, root: str, start=None, end=None,
     written as the training feature table partitioned by cohort day."""
     t = tables(spark, root)
     out_path = out_path or work_dir(spark, "feature_table")
-    sinks.write_partitions(full_feature_rows(t, kept_rows(t, start, end)), out_path, "cohort_date")
-    return spark.read.parquet(out_path)
+    rows = full_feature_rows(t, kept_rows(t, start, end))
+    sinks.write_partitions(rows, out_path, "cohort_date")
+    return sinks.read_written(rows, out_path, "cohort_date")
 
 
 def extra_first_day_features(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -115,14 +116,8 @@ def extra_first_day_features(spark: SparkSession, root: str, out_path: str | Non
     t = tables(spark, root)
     out_path = out_path or work_dir(spark, "extra_feature_table")
     extra = FT.extra_first_day_features(kept_rows(t), t.shop_orders, t.group_orders, t.app_events)
-    renamed = extra.toDF(*[c if i < 2 else _safe_name(c) for i, c in enumerate(extra.columns)])
-    sinks.write_partitions(renamed, out_path, "cohort_date")
-    return spark.read.parquet(out_path)
-
-
-def _safe_name(name: str) -> str:
-    """Parquet column names may not hold `` ,;{}()\\n\\t=``; replace those."""
-    return "".join("_" if ch in " ,;{}()\n\t=" else ch for ch in name)
+    sinks.write_partitions(extra, out_path, "cohort_date")
+    return sinks.read_written(extra, out_path, "cohort_date")
 
 
 def feature_table_daily_upsert(spark: SparkSession, root: str, days=None,

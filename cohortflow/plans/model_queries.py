@@ -253,12 +253,23 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, out_dir: str | None =
                                           "probability_after")
 
 
+def settled_before(kept: DataFrame, day, n: int = 3) -> DataFrame:
+    """Cohort rows whose day-``n`` label is known before ``day``: nothing that happens from then on
+    can change them."""
+    return kept.filter(F.date_add("cohort_date", n) < F.lit(day))
+
+
+def score_cohorts(t, cohorts: DataFrame, bundle: ChurnBundle) -> DataFrame:
+    """Every one of ``cohorts`` with its probability of retention; fits nothing and trims nothing."""
+    return bundle.score(feature_rows(t, cohorts)).select(
+        *KEY, "probability", (F.col("probability") <= 0.5).cast("int").alias("churn_predicted"))
+
+
 def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir: str | None = None,
                        out_path: str | None = None) -> DataFrame:
-    """Score the kept cohort rows of the last ``days`` cohort days (distinct days with
-    new users) with a bundle trained on the earlier days; nothing is fitted on the
-    scored rows and none are trimmed.
-    The predicted-churn list is written beside."""
+    """Score the kept cohort rows of the last ``days`` cohort days (distinct days with new users) with
+    the bundle saved in ``bundle_dir``.  Without one, the training job runs first, on cohorts whose
+    labels were known before the first scored day.  The predicted-churn list is written beside."""
     t = tables(spark, root)
     kept = kept_rows(t)
     cohort_days = [r[0] for r in kept.select("cohort_date").distinct().orderBy(F.desc("cohort_date"))
@@ -268,11 +279,9 @@ def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir
     first_scored = min(cohort_days)
     if bundle_dir is None:
         bundle_dir = work_dir(spark, "scoring_bundle")
-        train_forest_bundle(t, bundle_dir, kept=kept.filter(F.col("cohort_date") < F.lit(first_scored)))
-    bundle = ChurnBundle.load(spark, f"{bundle_dir}/bundle")
-    scored_rows = feature_rows(t, kept.filter(F.col("cohort_date") >= F.lit(first_scored)))
-    out = bundle.score(scored_rows).select(*KEY, "probability",
-                                           (F.col("probability") <= 0.5).cast("int").alias("churn_predicted"))
+        train_forest_bundle(t, bundle_dir, kept=settled_before(kept, first_scored))
+    scored = kept.filter(F.col("cohort_date") >= F.lit(first_scored))
+    out = score_cohorts(t, scored, ChurnBundle.load(spark, f"{bundle_dir}/bundle"))
     out_path = out_path or work_dir(spark, "predicted_churn")
     out.filter("churn_predicted = 1").select(*KEY).write.mode("overwrite").parquet(out_path)
     return out

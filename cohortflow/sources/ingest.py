@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortflow.sources import sinks
 from cohortflow.sources.tables import EVENT_COLUMNS, SCHEMAS
 
-ID_PATTERN = r"^[0-9a-f]{24}$"
+ID_PATTERN = r"^[0-9a-f]{24}\z"
 
 
 def invalid_reason(df: DataFrame):
@@ -33,8 +33,8 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 def ingest_events(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid, de-duplicated rows partitioned by ``event_date`` (each day in the
-    input replaces that day) and append invalid rows with their reason to the
-    quarantine.  Exact repeats collapse in a map-side combined distinct."""
+    input replaces that day) and invalid rows with their reason to the quarantine,
+    partitioned and replaced in the same way; rows without a day have a partition of their own.  Exact repeats collapse in a map-side combined distinct."""
     valid, bad = validate(raw.select(*EVENT_COLUMNS))
     sinks.write_partitions(valid.distinct(), table_path, "event_date")
-    bad.write.mode("append").parquet(quarantine_path)
+    sinks.write_partitions(bad, quarantine_path, "event_date")

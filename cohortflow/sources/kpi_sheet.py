@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from cohortflow.sources.cohort_files import strip_space
 
 
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+
+
 def _number(c):
-    text = F.regexp_replace(strip_space(F.col(c)), "%$", "")
-    return strip_space(text).try_cast("double")
+    text = strip_space(F.regexp_replace(strip_space(F.col(c)), "%$", ""))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def kpi_sheet_clean(sheet: DataFrame) -> DataFrame:

@@ -10,11 +10,18 @@ from pyspark.sql import types as T
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Replace the partitions of ``path`` present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of ``path`` present in ``df``; others stay untouched.  Rows are
+    gathered by partition first, so that not every task writes a file for every partition."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def read_written(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Read back what was written of ``df``, by its own schema: a table without rows has none to infer."""
+    last = [partition_col] if partition_col else []
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[c for c in df.columns if c not in last], *last)
+
+
 def write_cohort_lists(cohorts: DataFrame, path: str) -> None:
     """One id list per cohort day: ``<path>/cohort_date=<day>/part-*`` text files."""
     write_partitions(cohorts.select("user_id", "cohort_date"), path, "cohort_date", fmt="text")
@@ -36,6 +43,7 @@ def upsert_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header; dates as yyyy-MM-dd, booleans as true/false."""
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import instant_as_ntz
+from cohortflow.functions.columns import instant_as_ntz, ntz_as_instant
 from cohortflow.operators.features import campaign_views
-from cohortflow.streaming.source import LATENESS, overwrite_batch, with_event_watermark
+from cohortflow.streaming.source import overwrite_batch
 
 
-def start_campaign_view_counts(stream: DataFrame, table_path: str, checkpoint: str, lateness: str = LATENESS):
-    """Views per (hour of event time, title), in update mode: each micro-batch writes the
-    new totals of the groups it changed, under its batch id.  Window state expires with
-    the watermark, after which no row for it can arrive."""
-    counts = (with_event_watermark(campaign_views(stream), lateness)
-              .groupBy(F.window("_et", "1 hour"), "title").agg(F.count(F.lit(1)).alias("views"))
-              .select(instant_as_ntz(F.col("window.start")).alias("window_start"), "title", "views"))
-
+def start_campaign_view_counts(stream: DataFrame, table_path: str, checkpoint: str):
+    """Views per (hour of event time, title): each micro-batch writes the counts of its own rows under
+    its batch id.  Counts add up, so no state is kept and no row can come too late."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, table_path, batch_id)
+        counts = (campaign_views(batch).groupBy(F.window(ntz_as_instant("event_time"), "1 hour"), "title")
+                  .agg(F.count(F.lit(1)).alias("views"))
+                  .select(instant_as_ntz(F.col("window.start")).alias("window_start"), "title", "views"))
+        overwrite_batch(counts, table_path, batch_id)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).start())
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
 def read_campaign_view_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest total of each (window_start, title)."""
-    rows = spark.read.parquet(table_path)
-    w = Window.partitionBy("window_start", "title").orderBy(F.desc("batch"))
-    return (rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("window_start", "title", F.col("views").cast("long")))
+    """The total of each (window_start, title) over all batches."""
+    return (spark.read.parquet(table_path).groupBy("window_start", "title")
+            .agg(F.sum("views").cast("long").alias("views")))

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.sources.ingest import validate
 from cohortflow.sources.tables import EVENT_COLUMNS, SCHEMAS
-from cohortflow.streaming.source import LATENESS, with_event_watermark
+from cohortflow.streaming.source import LANDING_DELAY, with_arrival_watermark
 
 
 def start_event_ingest(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                       lateness: str = LATENESS):
+                       delay: str = LANDING_DELAY):
     """Start the two sink queries.  Exact repeats are dropped by a de-duplication whose
-    state is keyed on the full row, event time included, and expires with the
-    watermark, so state stays bounded while rows up to ``lateness`` late are kept."""
+    state is keyed on the full row.  Repeats share their receive time, so state expires
+    ``delay`` behind the newest arrival, however late or early the events say they are."""
     valid, bad = validate(stream.select(*EVENT_COLUMNS))
-    deduped = with_event_watermark(valid, lateness).dropDuplicates(EVENT_COLUMNS + ["_et"]).drop("_et")
+    deduped = with_arrival_watermark(valid, delay).dropDuplicates(EVENT_COLUMNS + ["_arrived"]).drop("_arrived")
     q1 = (deduped.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
           .option("checkpointLocation", f"{checkpoint}/valid").start(table_path))
     q2 = (bad.writeStream.format("parquet").outputMode("append")

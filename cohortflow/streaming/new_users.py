@@ -5,31 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import ntz_as_instant
 from cohortflow.streaming.source import overwrite_batch
 
 LOGIN = "firstLogin"
 
 
-def start_daily_new_users(stream: DataFrame, table_path: str, checkpoint: str, login_event: str = LOGIN,
-                          lateness_days: int = 3):
-    """Distinct first logins per ``(user, day)``, de-duplicated in state keyed on the
-    day (watermarked by day, so a day's state goes once rows for it can no longer
-    arrive).  Each micro-batch appends its per-day count of new pairs under its batch
-    id; the running count of a day is the sum over batches."""
-    logins = (stream.filter(F.col("event") == login_event)
-              .select("distinct_id", "event_date", ntz_as_instant(F.col("event_date").cast("timestamp_ntz")).alias("_day"))
-              .withWatermark("_day", f"{lateness_days + 1} days")
-              .dropDuplicates(["distinct_id", "_day"]))
-
+def start_daily_new_users(stream: DataFrame, table_path: str, checkpoint: str, login_event: str = LOGIN):
+    """Each micro-batch writes its distinct first logins ``(user, day)`` under its batch id, by day.  A
+    pair may come again in a later batch; reading counts it once, so no state is kept and a login
+    counts however late it arrives."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.col("event_date").alias("cohort_date")).agg(F.count(F.lit(1)).alias("new_users"))
-        overwrite_batch(counts, table_path, batch_id)
+        logins = batch.filter(F.col("event") == login_event)
+        pairs = logins.select(F.col("distinct_id").alias("user_id"), F.col("event_date").alias("cohort_date")).distinct()
+        overwrite_batch(pairs, table_path, batch_id, ["cohort_date"])
 
-    return (logins.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).start())
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
 def read_daily_new_users(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.parquet(table_path).groupBy("cohort_date")
-            .agg(F.sum("new_users").cast("long").alias("new_users")))
+    return (spark.read.parquet(table_path).select("user_id", "cohort_date").distinct()
+            .groupBy("cohort_date").agg(F.count(F.lit(1)).alias("new_users")))

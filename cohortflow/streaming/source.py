@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from cohortflow.functions.columns import ntz_as_instant
 from cohortflow.sources.tables import SCHEMAS
 
-LATENESS = "3 days"
-# Watermark slack on top of the promised lateness: a micro-batch may span an hour.
-SLACK = "1 hour"
+# How far files may land out of order, by the server's receive time.
+LANDING_DELAY = "1 day"
 
 
 def event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -19,10 +18,10 @@ def event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
             .parquet(path))
 
 
-def with_event_watermark(df: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Add ``_et``, the event time as a timestamp, watermarked by the lateness bound."""
-    return df.withColumn("_et", ntz_as_instant("event_time")) \
-        .withWatermark("_et", f"{lateness} {SLACK}")
+def with_arrival_watermark(df: DataFrame, delay: str = LANDING_DELAY) -> DataFrame:
+    """Add ``_arrived``, the receive time as a timestamp, with a watermark.  Only the server's clock can
+    carry one: a device clock may be years ahead and would make all later rows count as late."""
+    return df.withColumn("_arrived", ntz_as_instant("receive_time")).withWatermark("_arrived", delay)
 
 
 def run_to_end(*queries) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
+from cohortflow.operators import features
 from cohortflow.plans import feature_queries
 from cohortflow.session import work_dir
 
@@ -11,13 +12,13 @@ def test_campaign_pivot_unpivots_to_the_view_rows(spark, sf0001):
     views = {(r.user_id, r.cohort_date, r.title): r.views
              for r in feature_queries.campaign_page_views(spark, sf0001).collect()}
     pivot = feature_queries.campaign_page_pivot(spark, sf0001)
-    titles = [c for c in pivot.columns if c not in KEY]
-    assert sorted(titles) == sorted({t for _, _, t in views})
+    titles = features.page_titles(pivot)
+    assert sorted(titles.values()) == sorted({t for _, _, t in views})
     back = {}
     for r in pivot.collect():
-        for t in titles:
-            if r[t]:
-                back[(r.user_id, r.cohort_date, t)] = r[t]
+        for column, t in titles.items():
+            if r[column]:
+                back[(r.user_id, r.cohort_date, t)] = r[column]
     assert back == views
 
 

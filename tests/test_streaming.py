@@ -1,5 +1,5 @@
 """Streaming jobs on a few made-up event rows landing in arrival order, with a late row,
-an exact repeat, a bad row and a restart from the checkpoint."""
+an exact repeat, a bad row, a device whose clock is years ahead and a restart from the checkpoint."""
 
 import datetime as dt
 
@@ -28,6 +28,9 @@ ROWS = [
     ev(U1, 2, 9, "$AppViewScreen", 1, "活动页", "sale"), ev(U1, 6, 9, "share"),
     ("not-an-id", dt.date(2024, 1, 3), dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 3), "share",
      None, None, None, None, None),
+    # A device clock in 2030; the server received both rows on the first day.
+    *((U1, dt.date(2030, 1, 15), dt.datetime(2030, 1, 15, 9), dt.datetime(2024, 1, 1, 9), event, None, "iOS", None, "活动页", "sale")
+      for event in ("firstLogin", "$AppViewScreen")),
 ]
 
 
@@ -51,20 +54,21 @@ def test_stream_ingest_keeps_each_valid_row_once(spark):
     w = replay(spark, "t_stream_ingest",
                lambda s, w: IN.start_event_ingest(s, f"{w}/t", f"{w}/q", f"{w}/c"))
     got = IN.read_ingested(spark, f"{w}/t")
-    assert got.count() == 7
+    assert got.count() == 9
     assert [r.reason for r in spark.read.parquet(f"{w}/q").collect()] == ["bad_distinct_id"]
 
 
 def test_stream_new_users_count_late_logins(spark):
     w = replay(spark, "t_stream_new", lambda s, w: (NU.start_daily_new_users(s, f"{w}/n", f"{w}/c"),))
     got = {r.cohort_date.day: r.new_users for r in NU.read_daily_new_users(spark, f"{w}/n").collect()}
-    assert got == {1: 1, 2: 1}
+    assert got == {1: 1, 2: 1, 15: 1}
 
 
 def test_stream_campaign_views_per_hour(spark):
     w = replay(spark, "t_stream_views", lambda s, w: (CV.start_campaign_view_counts(s, f"{w}/v", f"{w}/c"),))
     got = sorted((r.window_start, r.title, r.views) for r in CV.read_campaign_view_counts(spark, f"{w}/v").collect())
-    assert got == [(dt.datetime(2024, 1, 1, 10), "sale", 1), (dt.datetime(2024, 1, 2, 9), "sale", 1)]
+    assert got == [(dt.datetime(2024, 1, 1, 10), "sale", 1), (dt.datetime(2024, 1, 2, 9), "sale", 1),
+                   (dt.datetime(2030, 1, 15, 9), "sale", 1)]
 
 
 def test_stream_labels_equal_batch_labels(spark):
@@ -73,4 +77,4 @@ def test_stream_labels_equal_batch_labels(spark):
     got = sorted(tuple(r) for r in LB.read_streaming_labels(spark, f"{w}/l").collect())
     events = batch(spark).filter(F.col("distinct_id") != "not-an-id")
     want = sorted(tuple(r) for r in C.retention_label(C.new_user_cohort(events), events, 3).collect())
-    assert got == want and dict((r[0], r[2]) for r in got) == {U1: 1, U2: 1}
+    assert got == want and [r[2] for r in got] == [1, 0, 1]
