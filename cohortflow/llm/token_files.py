@@ -59,10 +59,10 @@ def read_tokens(spark: SparkSession, path: str, first: int | None = None, last:
     return rows if last is None else rows.where(F.col("doc_id") <= last)
 
 
-def with_starts(rows: DataFrame) -> DataFrame:
+def with_starts(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids before a row, to rows that carry ``file``, ``place`` (in the
-    file) and ``n_tokens``.  Only one total for each file is summed across files."""
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("_all"))
+    file) and ``n_tokens``.  Only one total for each file, from ``lengths``, is summed across files."""
+    files = lengths.groupBy("file").agg(F.sum("n_tokens").alias("_all"))
     files = files.select(F.col("file").alias("_file"), (F.sum("_all").over(Window.orderBy("file")) - F.col("_all")).alias("_before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")
     return (rows.withColumn("_inside", inside).join(files, F.col("file") == F.col("_file"))
@@ -81,10 +81,11 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                 [*(batch.column(c) for c in ("doc_id", "file", "place")), pa.array(bounds[1:] - bounds[:-1], pa.int64()),
                  pa.array(crc, pa.int64())], ["doc_id", "file", "place", "n_tokens", "ids_crc32"])
 
-    rows = read_tokens(spark, path).select(
-        "doc_id", "ids", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    file = F.col("_metadata.file_name").alias("file")
+    lengths = read_tokens(spark, path).select("n_tokens", file)  # leaves the ids unread
+    rows = read_tokens(spark, path).select("doc_id", "ids", file, F.col("_metadata.row_index").alias("place"))
     rows = rows.mapInArrow(digest, "doc_id long, file string, place long, n_tokens long, ids_crc32 long")
-    return with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(rows, lengths).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
