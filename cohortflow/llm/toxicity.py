@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+import zlib
 from collections import Counter
 
 import ahocorasick
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import blocks, read, texts
+from cohortflow.llm.common import blocks, read, saved, texts
 from cohortflow.llm.labelled import fit_logistic, sample_labels
 
 # Cyrillic and Greek letters, and the Latin letters they look like.
@@ -49,6 +50,20 @@ def _terms(text: str) -> set[str]:
     return {w for w in words if len(w) <= LONGEST} | {w[:n] for w in words for n in BEGINNINGS if len(w) > n}
 
 
+def one_of_each_copy(labelled: DataFrame) -> DataFrame:
+    """Keep one of the rows ``(text, label)`` that share the smallest hash of their runs of three words.
+    Copies and most near copies do; they are one example, not many."""
+    def sketch(batches):
+        for batch in batches:
+            for part, values in blocks(batch):
+                words = [t.encode("utf-8", "replace").split() for t in values]
+                least = [min(map(zlib.crc32, map(b" ".join, zip(w, w[1:], w[2:]))), default=zlib.crc32(b" ".join(w))) for w in words]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text", "label")), pa.array(least, pa.int64())], ["text", "label", "sketch"])
+
+    rows = labelled.select("text", "label").mapInArrow(sketch, "text string, label int, sketch long")
+    return rows.groupBy("sketch", "label").agg(F.min("text").alias("text")).select("text", "label")
+
+
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Terms with weights from ``(text, label)``: the log of how much likelier a toxic document is to
     hold the term.  What reaches the driver is bounded by the sample of labels."""
@@ -127,7 +142,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_0
     at most about ``most_labelled`` are used."""
     known = F.broadcast(sample_labels(labels, "toxic", most_labelled))
     labelled = texts(docs).join(known, "doc_id").select("text", "label")
-    lexicon = learn_lexicon(labelled)
+    lexicon = learn_lexicon(saved(one_of_each_copy(labelled), "examples"))
     seen = np.array(measure_texts(labelled, lexicon).select("total", "density", "label").collect(), float).reshape(-1, 3)
     start, *slopes = fit_logistic(seen[:, :2], seen[:, 2]).tolist()
     score = 1 / (1 + F.exp(-(F.lit(start) + F.lit(slopes[0]) * F.col("total") + F.lit(slopes[1]) * F.col("density"))))
