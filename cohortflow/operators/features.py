@@ -4,6 +4,9 @@ Every feature source is first reduced to one row per ``(user_id, cohort_date)``
 order, where the feature is per order), then left-joined to the cohort rows.  The
 aggregates run map-side before the shuffle, so an account with a large share of the
 rows is combined per task, and the joins that follow are on unique keys.
+
+Functions that take ``cohorts`` keep its columns and add their own, so they can be chained and the
+cohort is computed once.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def _exists(df: DataFrame, name: str) -> DataFrame:
 
 
 def _left(cohorts: DataFrame, *sides: DataFrame) -> DataFrame:
-    return reduce(lambda acc, s: acc.join(s, KEY, "left"), sides, cohorts.select(*KEY))
+    return reduce(lambda acc, s: acc.join(s, KEY, "left"), sides, cohorts)
 
 
 def first_day_activity(events: DataFrame, counts: dict | None = None) -> DataFrame:
@@ -118,7 +121,7 @@ def member_center_features(cohorts: DataFrame, points: DataFrame, checkins: Data
     signin = (_by_day(checkins, "user_id", ts="checkin_time").groupBy(*KEY)
               .agg(F.count(F.lit(1)).alias("SignIn")))
     out = _left(cohorts, done, signin)
-    return out.select(*KEY, exists_flag("_done").alias("completed_info"),
+    return out.select(*cohorts.columns, exists_flag("_done").alias("completed_info"),
                       F.coalesce("SignIn", F.lit(0)).cast("long").alias("SignIn"))
 
 
@@ -129,7 +132,7 @@ def external_features(cohorts: DataFrame, users: DataFrame, coin_links: DataFram
     coin = _exists(_by_day(coin_links, "user_id", ts="created_at"), "_coin")
     invited = _exists(_by_day(invites, "invitee", ts="created_at"), "_invited")
     out = _left(cohorts, channel, coin, invited)
-    return out.select(*KEY, weekend_flag("cohort_date").alias("weekend"), "fromchannel",
+    return out.select(*cohorts.columns, weekend_flag("cohort_date").alias("weekend"), "fromchannel",
                       exists_flag("_coin").alias("coin"), exists_flag("_invited").alias("lucky_money"))
 
 
@@ -149,7 +152,7 @@ def default_channel_overlap(cohorts: DataFrame, user_logs: DataFrame,
     per_day = (per_channel.groupBy(*KEY)
                .agg(F.count_if("s").alias("_s"), F.count_if(F.col("s") & F.col("r")).alias("_sr")))
     out = _left(cohorts, per_day)
-    return out.select(*KEY, F.when(F.col("_s") > 0, F.col("_s")).cast("long").alias("default_buyer"),
+    return out.select(*cohorts.columns, F.when(F.col("_s") > 0, F.col("_s")).cast("long").alias("default_buyer"),
                       F.when(F.col("_s") > 0, F.col("_sr")).otherwise(0).cast("long").alias("today_read"))
 
 
@@ -157,7 +160,7 @@ def first_order_flag(cohorts: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """``payorder``: a paid first order was created on the cohort day."""
     paid = shop_orders.filter(is_true("first_order") & is_true("paid"))
     out = _left(cohorts, _exists(_by_day(paid, "buyer", ts="created"), "_paid"))
-    return out.select(*KEY, exists_flag("_paid").alias("payorder"))
+    return out.select(*cohorts.columns, exists_flag("_paid").alias("payorder"))
 
 
 def _group_orders(group_orders: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def group_purchase_flags(cohorts: DataFrame, group_orders: DataFrame,
     per_key = (_group_orders(group_orders).groupBy(*KEY)
                .agg(F.bool_or(is_true("paid") & eq_exact("state", success_state)).alias("_ok")))
     out = _left(cohorts, per_key)
-    return out.select(*KEY, exists_flag("_ok").alias("general_isgroup"),
+    return out.select(*cohorts.columns, exists_flag("_ok").alias("general_isgroup"),
                       F.when(is_true("_ok"), 1).otherwise(0).cast("int").alias("succeed_group"))
 
 
@@ -223,7 +226,7 @@ def campaign_page_pivot(cohorts: DataFrame, views: DataFrame, titles: list[str]
     if titles is None:
         titles = campaign_title_vocabulary(views)
     if not titles:
-        return cohorts.select(*KEY)
+        return cohorts
     number = F.array_position(F.array(*map(F.lit, titles)), F.col("title"))
     pivoted = views.withColumn("_page", number).groupBy(*KEY).pivot("_page", list(range(1, len(titles) + 1))).agg(F.sum("views"))
     out = _left(cohorts, pivoted)
@@ -240,7 +243,5 @@ def extra_first_day_features(cohorts: DataFrame, shop_orders: DataFrame, group_o
                              events: DataFrame, titles: list[str] | None = None) -> DataFrame:
     """The second extraction pass: paid first order, group-buy flags and campaign page
     view counts per cohort row, zero-filled."""
-    views = campaign_page_views(cohorts, events)
-    return (first_order_flag(cohorts, shop_orders)
-            .join(group_purchase_flags(cohorts, group_orders), KEY, "left")
-            .join(campaign_page_pivot(cohorts.select(*KEY), views, titles), KEY, "left"))
+    flags = group_purchase_flags(first_order_flag(cohorts, shop_orders), group_orders)
+    return campaign_page_pivot(flags, campaign_page_views(cohorts, events), titles)

@@ -1,107 +1,99 @@
 """Nearest-neighbour imputation of a category from numeric activity.
 
-Exact k-nearest-neighbour vote.  Activity vectors are small counts, so many rows share
-a vector: donors are collapsed to distinct vectors, keeping per vector only the ``k``
-donors that could ever be chosen (smallest keys), and targets are collapsed the same
-way, since equal vectors get equal answers.  The donor set is broadcast to the
-tasks in blocks of a checked size; each task scores its targets against a block with NumPy, and
-the per-block candidates are merged by a grouped top-k.
+Exact k-nearest-neighbour vote, as joins.  Activity vectors are small counts, so many rows share a
+vector: donors are reduced to the ``k`` of each vector that could ever be chosen (smallest keys), and
+equal targets are answered once.
+
+Space is cut into cubes.  A target looks only into the cubes within half a cube's width of it, which
+hold every donor up to that distance.  If its ``k``-th neighbour is no farther, the answer is settled;
+the other targets try again with wider cubes.  The first cubes hold a single vector, which settles
+most targets.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
+from cohortflow.session import materialize
 
-DONOR_BLOCK_ROWS = 200_000
+WIDER = 4
 
 
 def _donor_entries(donors: DataFrame, features: list[str], label: str, k: int) -> DataFrame:
     """Per distinct vector, its ``k`` smallest-keyed donors.  The row-number filter is
     planned as a group limit that also runs before the shuffle."""
     w = Window.partitionBy(*features).orderBy(*KEY)
-    return (donors.select(*KEY, *features, label)
+    return (donors.select(*KEY, *features, F.col(label).alias("_label"))
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn"))
 
 
-def _block_arrays(block: pd.DataFrame, features: list[str], label: str):
-    """A donor block as arrays sorted by key: vectors, keys and labels."""
-    block = block.sort_values(KEY, kind="stable").reset_index(drop=True)
-    return (block[features].to_numpy(dtype=np.int64), block[KEY[0]].tolist(), block[KEY[1]].tolist(),
-            block[label].tolist())
-
+def _votes_within(targets: DataFrame, entries: DataFrame, features: list[str], k: int, width: int,
+                  bounds: dict[str, tuple[int, int]]) -> DataFrame:
+    """For each target vector with a donor in the cubes around it: the vote of the ``k`` nearest
+    (``_imputed``), their number and the largest squared distance among them."""
+    reach = width // 2
+    near = targets
+    for i, f in enumerate(features):
+        sides = F.array_distinct(F.array(*[F.floor((F.col(f) + d) / width) for d in (-reach, reach)]))
+        low, high = (b // width for b in bounds[f])
+        near = near.withColumn(f"_c{i}", F.explode(sides)).filter(F.col(f"_c{i}").between(low, high))
+    cubes = [f"_c{i}" for i in range(len(features))]
+    donors = entries.select(*KEY, "_label", *[F.col(f).alias(f"_v{i}") for i, f in enumerate(features)],
+                            *[F.floor(F.col(f) / width).alias(c) for f, c in zip(features, cubes)])
+    distance = sum(((F.col(f) - F.col(f"_v{i}")) ** 2 for i, f in enumerate(features)), F.lit(0))
+    pairs = near.join(donors, cubes).select(*features, *KEY, "_label", distance.alias("_distance"))
+    w = Window.partitionBy(*features).orderBy("_distance", *KEY)
+    return (pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).groupBy(*features)
+            .agg(F.mode("_label", True).alias("_imputed"), F.count("*").alias("_n"), F.max("_distance").alias("_farthest")))
 
-def _block_topk(shared, features: list[str], k: int):
-    """A ``mapInPandas`` function: for each target vector, the ``k`` nearest entries of
-    the broadcast block by (distance, user_id, cohort_date)."""
 
-    def run(batches):
-        dvec, users, days, labels = shared.value
-        order_rank = np.arange(len(users))
-        for pdf in batches:
-            if pdf.empty or len(users) == 0:
-                continue
-            tvec = pdf[features].to_numpy(dtype=np.int64)
-            step = max(1, 4_000_000 // max(1, len(users)))
-            out = []
-            for s in range(0, len(tvec), step):
-                part = tvec[s:s + step]
-                d = ((part[:, None, :] - dvec[None, :, :]) ** 2).sum(axis=2)
-                kk = min(k, d.shape[1])
-                kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-                for i in range(len(part)):
-                    cand = np.nonzero(d[i] <= kth[i])[0]
-                    cand = cand[np.lexsort((order_rank[cand], d[i][cand]))][:kk]
-                    row = {f: part[i, j] for j, f in enumerate(features)}
-                    for c in cand:
-                        out.append({**row, "_dist": int(d[i, c]), "_u": users[c], "_d": days[c], "_label": labels[c]})
-            if out:
-                yield pd.DataFrame(out)
-    return run
+def nearest_votes(targets: DataFrame, entries: DataFrame, features: list[str], k: int) -> DataFrame | None:
+    """``features`` and ``_imputed`` for all target vectors; None without donors."""
+    ends = [end(f).alias(f"{end.__name__}_{f}") for f in features for end in (F.min, F.max)]
+    held, asked = entries.agg(*ends).first(), targets.agg(*ends).first()
+    if None in held or None in asked:
+        return None
+    bounds = {f: (held[f"min_{f}"], held[f"max_{f}"]) for f in features}
+    span = max(max(held[f"max_{f}"], asked[f"max_{f}"]) - min(held[f"min_{f}"], asked[f"min_{f}"]) for f in features)
+    settled, width = None, 1
+    while True:
+        everything = width // 2 >= span
+        found = materialize(_votes_within(targets, entries, features, k, width, bounds))
+        if not everything:
+            found = found.filter((F.col("_n") == k) & (F.col("_farthest") <= (width // 2) ** 2))
+        votes = found.select(*features, "_imputed")
+        settled = votes if settled is None else settled.unionByName(votes)
+        if everything:
+            return settled
+        targets = materialize(targets.join(votes, features, "left_anti"))
+        if targets.isEmpty():
+            return settled
+        width *= WIDER
 
 
 def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int = 5,
-               donor_values=("male", "female"), target_values=("unknown",),
-               donor_filter=None, block_rows: int = DONOR_BLOCK_ROWS) -> DataFrame:
+               donor_values=("male", "female"), target_values=("unknown",), donor_filter=None) -> DataFrame:
     """Replace ``label`` values in ``target_values``, and nulls, by the majority label of
     the ``k`` nearest donors (rows with a label in ``donor_values``) by Euclidean
-    distance over ``features`` (nulls as 0).  ``donor_filter`` restricts the donors, for
-    example to training rows, so that no test row informs the fill.
+    distance over the whole numbers in ``features`` (nulls as 0).  ``donor_filter`` restricts the
+    donors, for example to training rows, so that no test row informs the fill.
 
     Distance ties go to the smaller ``(user_id, cohort_date)``; vote ties to the smaller
-    label.  With fewer than ``k`` donors all are used.  Donor rows are unchanged.
+    label.  With fewer than ``k`` donors all are used, and without any nothing changes.  Donor rows are
+    unchanged.
     """
     filled = df.fillna(0, subset=features)
+    whole = filled.withColumns({f: F.col(f).cast("long") for f in features})
     is_donor = F.coalesce(F.col(label).isin(list(donor_values)), F.lit(False))
     is_target = F.col(label).isNull() | F.col(label).isin(list(target_values))
-    donors = filled.filter(is_donor if donor_filter is None else is_donor & donor_filter)
-    targets = filled.filter(is_target).select(*features).distinct()
-    entries = _donor_entries(donors, features, label, k)
-    n_entries = entries.count()
-    if n_entries == 0:
+    donors = whole.filter(is_donor if donor_filter is None else is_donor & donor_filter)
+    entries = materialize(_donor_entries(donors, features, label, k))
+    targets = materialize(whole.filter(is_target).select(*features).distinct())
+    votes = nearest_votes(targets, entries, features, k)
+    if votes is None:
         return df
-    blocks = max(1, -(-n_entries // block_rows))
-    spark = df.sparkSession
-    schema = ", ".join(f"{f} long" for f in features) + ", _dist long, _u string, _d date, _label string"
-    candidates = None
-    keyed = entries.withColumn("_block", F.pmod(F.xxhash64(*KEY), F.lit(blocks)))
-    shared = []
-    for b in range(blocks):
-        block = keyed.filter(F.col("_block") == b).drop("_block").toPandas()
-        shared.append(spark.sparkContext.broadcast(_block_arrays(block, features, label)))
-        cand = targets.mapInPandas(_block_topk(shared[-1], features, k), schema)
-        candidates = cand if candidates is None else candidates.unionByName(cand)
-    w = Window.partitionBy(*features).orderBy("_dist", "_u", "_d")
-    top = candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-    votes = top.groupBy(*features, "_label").agg(F.count(F.lit(1)).alias("_n"))
-    wv = Window.partitionBy(*features).orderBy(F.desc("_n"), F.asc("_label"))
-    winner = (votes.withColumn("_rn", F.row_number().over(wv)).filter("_rn = 1")
-              .select(*[F.col(f).cast(filled.schema[f].dataType) for f in features],
-                      F.col("_label").alias("_imputed")))
-    out = filled.join(winner, features, "left")
+    out = filled.join(votes, features, "left")
     return out.select(*[F.when(is_target, F.col("_imputed")).otherwise(F.col(label)).alias(label) if c == label
                         else F.col(c) for c in df.columns])

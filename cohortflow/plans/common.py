@@ -39,16 +39,15 @@ def labels(t: Tables, n: int = 3, cohorts: DataFrame | None = None, max_date=Non
 
 
 def feature_rows(t: Tables, kept: DataFrame | None = None) -> DataFrame:
-    """Kept cohort rows with the first-day features, nulls not yet filled."""
+    """Kept cohort rows with the first-day features, nulls not yet filled.  The event log is read
+    once for the cohort and once for all that is taken from it."""
     kept = kept_rows(t) if kept is None else kept
     act = FT.first_day_activity(t.app_events).select(*KEY, "os", "city", *DEMAND)
     prof = FT.account_rows(t.app_users).select(*KEY, "gender", FT.decode_status("status").alias("status"),
                                                F.col("from_channel").alias("fromchannel"))
-    member = FT.member_center_features(kept, t.points_logs, t.checkin_logs)
-    overlap = FT.default_channel_overlap(kept, t.user_logs)
-    out = (kept.select(*KEY).join(act, KEY, "left").join(prof, KEY, "left")
-           .join(member, KEY, "left").join(overlap, KEY, "left"))
-    return out.fillna(0, subset=DEMAND).select(*KEY, *FEATURE_COLUMNS)
+    rows = kept.select(*KEY).join(act, KEY, "left").join(prof, KEY, "left")
+    rows = FT.default_channel_overlap(FT.member_center_features(rows, t.points_logs, t.checkin_logs), t.user_logs)
+    return rows.fillna(0, subset=DEMAND).select(*KEY, *FEATURE_COLUMNS)
 
 
 def tokens(t: Tables, cohorts: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortflow import KEY
 from cohortflow.operators import features as FT
 from cohortflow.operators import paths as P
 from cohortflow.plans.common import cohort_rows, feature_rows, kept_rows, tables, tokens
-from cohortflow.session import work_dir
+from cohortflow.session import materialize, work_dir
 from cohortflow.sources import sinks
 
 
@@ -92,12 +92,13 @@ def first_day_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_feature_rows(t, kept: DataFrame | None = None) -> DataFrame:
-    """The wide first-day row: feature rows plus weekend, coin, invitation and paths."""
-    kept = kept_rows(t) if kept is None else kept
-    ext = FT.external_features(kept, t.app_users, t.coin_group_links, t.invite_logs) \
-        .select(*KEY, "weekend", "coin", "lucky_money")
+    """The wide first-day row: feature rows plus weekend, coin, invitation and paths.  The cohort is
+    written first, since three parts of the plan start from it."""
+    kept = materialize(kept_rows(t) if kept is None else kept)
+    rows = feature_rows(t, kept)
+    ext = FT.external_features(rows.drop("fromchannel"), t.app_users, t.coin_group_links, t.invite_logs)
     paths = P.path_counts(kept, P.action_tokens(t.app_events, kept))
-    return feature_rows(t, kept).join(ext, KEY, "left").join(paths, KEY, "left")
+    return ext.select(*rows.columns, "weekend", "coin", "lucky_money").join(paths, KEY, "left")
 
 
 def first_day_features(spark: SparkSession, root: str, start=None, end=None,

@@ -66,17 +66,17 @@ def knn_brute(rows, features, k=5):
     return out
 
 
-@pytest.mark.parametrize("seed,block", [(1, 200_000), (2, 7), (3, 1)])
-def test_knn_matches_brute_force(spark, seed, block):
+@pytest.mark.parametrize("seed,largest", [(1, 3), (2, 40), (3, 300)])
+def test_knn_matches_brute_force(spark, seed, largest):
     rnd = random.Random(seed)
     features = ["a", "b"]
     rows = []
     for i in range(60):
         g = rnd.choice(["male", "female", "female", "unknown", None, "other"])
-        rows.append({"user_id": f"u{i:03d}", "cohort_date": D1, "a": rnd.randint(0, 3), "b": rnd.randint(0, 2), "gender": g})
+        rows.append({"user_id": f"u{i:03d}", "cohort_date": D1, "a": rnd.randint(0, largest), "b": rnd.randint(-2, 2), "gender": g})
     df = spark.createDataFrame([(r["user_id"], r["cohort_date"], r["a"], r["b"], r["gender"]) for r in rows],
                                "user_id string, cohort_date date, a long, b long, gender string")
-    got = {r.user_id: r.gender for r in I.knn_impute(df, features, block_rows=block).collect()}
+    got = {r.user_id: r.gender for r in I.knn_impute(df, features).collect()}
     expected = knn_brute(rows, features)
     for r in rows:
         if r["gender"] == "other":
