@@ -33,6 +33,7 @@ class ChurnBundle:
     feature_list: list
     label: str = "y"
     model_kind: str = "forest"
+    segments: int = 0  # indicator columns, also where fewer centres were found
     extra: dict = field(default_factory=dict)
     model: object = None
 
@@ -40,21 +41,20 @@ class ChurnBundle:
         if self.label in self.feature_list:
             raise ValueError(f"the label {self.label!r} is in the feature list")
 
-    def features(self, rows: DataFrame) -> DataFrame:
-        """Feature rows -> keys plus the model's columns, using only saved state."""
+    def features(self, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
+        """Feature rows -> ``keep`` plus the model's columns, using only saved state.  All of it is
+        arithmetic on one row."""
         filled = K.fill_defaults(rows, self.category_columns, self.fill_category)
-        encoded = E.one_hot(filled, self.vocabulary, keep=list(KEY))
-        scaled = E.minmax_apply(filled.select(*KEY, *self.ranges.keys()), {k: tuple(v) for k, v in self.ranges.items()})
-        seg = G.assign_segments(scaled, self.segment_columns, self.centres, "segment")
-        seg = G.segment_indicators(seg.select(*KEY, "segment"), "segment", len(self.centres))
-        wide = scaled.join(encoded, KEY, "inner").join(seg, KEY, "inner")
-        return E.align_columns(wide, self.feature_list)
+        encoded = E.one_hot(filled, self.vocabulary, keep=[*keep, *self.ranges])
+        scaled = E.minmax_apply(encoded, {k: tuple(v) for k, v in self.ranges.items()})
+        segmented = G.assign_segments(scaled, self.segment_columns, self.centres, "segment")
+        return E.align_columns(G.segment_indicators(segmented, "segment", max(self.segments, len(self.centres))), self.feature_list, keep=list(keep))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Keys, probability of class 1 and the predicted class for feature rows."""
-        feats = assemble(self.features(rows), self.feature_list)
+    def score(self, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
+        """``keep``, probability of class 1 and the predicted class for feature rows."""
+        feats = assemble(self.features(rows, keep), self.feature_list)
         pred = with_probability(self.model.transform(feats))
-        return pred.select(*KEY, F.col("p1").alias("probability"), "prediction")
+        return pred.select(*keep, F.col("p1").alias("probability"), "prediction")
 
     def save(self, path: str) -> None:
         self.check()

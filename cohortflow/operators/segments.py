@@ -131,10 +131,8 @@ def assign_segments(df: DataFrame, columns: list[str], centres: list[list[float]
             diff = F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(float(v))
             expr = diff * diff if expr is None else expr + diff * diff
         dists.append(expr)
-    best = F.struct(dists[0].alias("d"), F.lit(0).alias("i"))
-    for i, d in enumerate(dists[1:], start=1):
-        cand = F.struct(d.alias("d"), F.lit(i).alias("i"))
-        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+    numbered = [F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]
+    best = F.least(*numbered) if len(numbered) > 1 else numbered[0]
     return df.withColumn(out, best["i"].cast("int"))
 
 

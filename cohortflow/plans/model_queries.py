@@ -21,6 +21,7 @@ from cohortflow.operators import profiling as R
 from cohortflow.operators import segments as G
 from cohortflow.plans.common import COUNT_COLUMNS, DEMAND, cohort_rows, feature_rows, kept_rows, labels, tables
 from cohortflow.session import materialize, work_dir
+from cohortflow.sources import sinks
 
 # The vocabulary fixed once for train and test, and the model's saved column list.
 VOCABULARY = {"os": ["iOS", "Android", "missing"], "gender": ["male", "female", "unknown", "missing"]}
@@ -30,6 +31,8 @@ DROP_LIST = ["favorite"]
 SEGMENTS = 4
 FOREST_GRID = list(range(110, 200, 10))
 SPLIT_SEED = 2
+# Forests grow with the rows they are fitted on, and are built on Spark's driver: about as many are used at most.
+MOST_FITTED = 1_000_000
 
 
 def training_rows(t, kept: DataFrame | None = None) -> DataFrame:
@@ -68,7 +71,7 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_rows(t) -> DataFrame:
     filled = K.fill_defaults(feature_rows(t))
-    return filled.join(E.one_hot(filled, VOCABULARY), KEY, "inner")
+    return E.one_hot(filled, VOCABULARY, keep=filled.columns)
 
 
 def align_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +117,7 @@ def tree_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance from a forest of randomized trees grown on all train rows
     (no bootstrap), the closest MLlib estimator to an extra-trees ensemble."""
     scaled, _ = scaled_rows(tables(spark, root))
-    train = M.assemble(scaled.filter(F.col("split") == "train"), COUNT_COLUMNS)
+    train = M.assemble(M.bounded_rows(scaled.filter(F.col("split") == "train"), MOST_FITTED), COUNT_COLUMNS)
     model = M.forest(100, weight=None, seed=0, bootstrap=False).setFeatureSubsetStrategy("sqrt").fit(train)
     imp = sorted(M.feature_importances(model, COUNT_COLUMNS), key=lambda r: (-r[1], r[0]))
     rows = [(f, v, i + 1) for i, (f, v) in enumerate(imp)]
@@ -165,7 +168,8 @@ def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
 def grid_search_cv(spark: SparkSession, root: str, grid=None, folds: int = 5) -> DataFrame:
     grid = FOREST_GRID if grid is None else grid
     scaled, _ = scaled_rows(tables(spark, root))
-    train = M.assemble(E.balanced_class_weights(scaled.filter(F.col("split") == "train")), COUNT_COLUMNS)
+    train = M.bounded_rows(scaled.filter(F.col("split") == "train"), MOST_FITTED)
+    train = M.assemble(E.balanced_class_weights(train), COUNT_COLUMNS)
     rf = M.forest(grid[0])
     _, best, scores = M.grid_search(rf, rf.numTrees, grid, materialize(train), folds)
     rows = [(int(n), float(f), int(n) == int(best)) for n, f in scores]
@@ -175,20 +179,22 @@ def grid_search_cv(spark: SparkSession, root: str, grid=None, folds: int = 5) ->
 # ----------------------------------------------------------------------------------------
 # Training jobs and the bundle
 
+def fit_encoding(train: DataFrame) -> ChurnBundle:
+    """A bundle without its model: fills, vocabulary, scaling and segments as found in ``train``."""
+    ranges = E.fit_ranges(train, COUNT_COLUMNS)
+    _, centres = G.fit_kmeans(E.minmax_apply(train.select(*COUNT_COLUMNS), ranges), COUNT_COLUMNS, SEGMENTS)
+    return ChurnBundle(fill_category="missing", category_columns=list(K.CATEGORY_COLUMNS),
+                       vocabulary=VOCABULARY, ranges={k: list(v) for k, v in ranges.items()},
+                       segment_columns=COUNT_COLUMNS, centres=centres, segments=SEGMENTS,
+                       feature_list=MODEL_COLUMNS + [f"kmeans_{i}" for i in range(SEGMENTS)])
+
+
 def build_bundle_inputs(t, kept: DataFrame | None = None):
     """Split training rows, the fitted encoding state and the model frame."""
     rows = materialize(split_rows(t, kept).orderBy(*KEY))
-    train = rows.filter(F.col("split") == "train")
-    ranges = E.fit_ranges(train, COUNT_COLUMNS)
-    scaled = E.minmax_apply(rows.select(*KEY, "split", *COUNT_COLUMNS), ranges)
-    centres = fit_segments(scaled)
-    bundle = ChurnBundle(fill_category="missing", category_columns=list(K.CATEGORY_COLUMNS),
-                         vocabulary=VOCABULARY, ranges={k: list(v) for k, v in ranges.items()},
-                         segment_columns=COUNT_COLUMNS, centres=centres,
-                         feature_list=MODEL_COLUMNS + [f"kmeans_{i}" for i in range(SEGMENTS)])
+    bundle = fit_encoding(rows.filter(F.col("split") == "train"))
     bundle.check()
-    frame = bundle.features(rows).join(rows.select(*KEY, "y", "split"), KEY, "inner")
-    return rows, bundle, M.assemble(frame, bundle.feature_list)
+    return rows, bundle, M.assemble(bundle.features(rows, keep=[*KEY, "y", "split"]), bundle.feature_list)
 
 
 def _report_all(pred: DataFrame) -> DataFrame:
@@ -198,12 +204,15 @@ def _report_all(pred: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def train_forest_bundle(t, out_dir: str, kept: DataFrame | None = None, grid=None, folds: int = 5):
+def train_forest_bundle(t, out_dir: str, kept: DataFrame | None = None, grid=None, folds: int = 5,
+                        most_fitted: int = MOST_FITTED):
     """Fit the class-weighted forest bundle, choosing the tree count by CV; save the
-    bundle and the classification report under ``out_dir``."""
+    bundle and the classification report under ``out_dir``.  The forest is fitted on about
+    ``most_fitted`` of the training rows at most; all rows are scored and reported."""
     grid = FOREST_GRID if grid is None else grid
     rows, bundle, data = build_bundle_inputs(t, kept)
-    train = materialize(E.balanced_class_weights(data.filter(F.col("split") == "train")))
+    train = M.bounded_rows(data.filter(F.col("split") == "train"), most_fitted)
+    train = materialize(E.balanced_class_weights(train))
     rf = M.forest(grid[0])
     model, best, _ = M.grid_search(rf, rf.numTrees, grid, train, folds)
     bundle.model, bundle.model_kind = model, "forest"
@@ -287,6 +296,52 @@ def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir
     return out
 
 
+def calibration(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """Per cohort day with labels in ``known``, and tenth of the probability: scored users, their mean
+    probability, and how many stayed.  Tenths without users are listed too."""
+    rows = scored.join(known.select(*KEY, "y"), KEY).withColumn("band", F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int"))
+    found = rows.groupBy("cohort_date", "band").agg(F.count("*").alias("new_users"), F.avg("probability").alias("mean_probability"),
+                                                    F.count_if(F.col("y") == 1).alias("retained"))
+    found = materialize(found)
+    bands = found.select("cohort_date").distinct().withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    out = bands.join(found, ["cohort_date", "band"], "left").fillna(0, subset=["new_users", "retained"])
+    return out.withColumn("observed_rate", F.try_divide(F.col("retained").cast("double"), F.col("new_users")))
+
+
+def scoring_calibration(spark: SparkSession, root: str, days: int = 7, bundle_dir: str | None = None) -> DataFrame:
+    """The scores of ``new_cohort_scoring`` against day-3 retention, for the days on which it is known."""
+    scored = new_cohort_scoring(spark, root, days, bundle_dir)
+    return calibration(scored, labels(tables(spark, root), 3).filter("observed"))
+
+
+def retraining_backtest(spark: SparkSession, root: str, warm_up: int = 14, num_trees: int = 110) -> DataFrame:
+    """Replay past weeks: score each week's new users with a model trained on all labels known by its
+    Monday, and with the first such model, to see what retraining is worth.  Weeks count from
+    ``warm_up`` days after the first cohort day.  One forest is fitted a week."""
+    rows = materialize(training_rows(tables(spark, root)).withColumn("week_start", F.trunc("cohort_date", "week")).orderBy(*KEY))
+    first_day = rows.agg(F.min("cohort_date")).first()[0]
+    weeks = [r[0] for r in rows.select("week_start").distinct().filter(F.col("week_start") >= F.date_add(F.lit(first_day).cast("date"), warm_up))
+             .orderBy("week_start").collect()]
+    first, out = None, spark.createDataFrame([], "week_start date, model string, fitted_rows long, scored_rows long, retained long, "
+                                                 "weighted_f1 double, accuracy double, baseline_f1 double")
+    for week in weeks:
+        train = M.bounded_rows(settled_before(rows, week), MOST_FITTED)
+        bundle = fit_encoding(train)
+        data = M.assemble(bundle.features(train, keep=[*KEY, "y"]), bundle.feature_list)
+        bundle.model = M.forest(num_trees).fit(E.balanced_class_weights(data))
+        sizes = {r["y"]: r["count"] for r in train.groupBy("y").count().collect()}
+        fitted = bundle, sum(sizes.values()), max(sizes, key=lambda y: (sizes[y], y))
+        first = first or fitted
+        scored = rows.filter(F.col("week_start") == F.lit(week))
+        totals = scored.agg(F.count("*").alias("scored_rows"), F.count_if(F.col("y") == 1).alias("retained")).first()
+        for name, (model, n, commoner) in (("retrained", fitted), ("first", first)):
+            scores = X.model_scores(model.score(scored, keep=[*KEY, "y"])).first()
+            baseline = X.model_scores(scored.withColumn("prediction", F.lit(commoner))).first()
+            line = [(week, name, n, totals.scored_rows, totals.retained, scores.weighted_f1, scores.accuracy, baseline.weighted_f1)]
+            out = out.unionByName(spark.createDataFrame(line, out.schema))
+    return out
+
+
 # ----------------------------------------------------------------------------------------
 # Labels on feature rows and the full training cleaning
 
@@ -322,8 +377,8 @@ def training_set_build(spark: SparkSession, root: str, out_path: str | None = No
     out = I.knn_impute(out, COUNT_COLUMNS, "gender", k=5, donor_filter=F.col("split") == "train")
     out = K.fill_defaults(K.random_category_fill(out, seed))
     out_path = out_path or work_dir(spark, "training_set")
-    out.write.mode("overwrite").partitionBy("cohort_date").parquet(out_path)
-    return spark.read.parquet(out_path)
+    sinks.write_partitions(out, out_path, "cohort_date")
+    return sinks.read_written(out, out_path, "cohort_date")
 
 
 def feature_drift_report(spark: SparkSession, root: str, days: int = 7, floor_share: float = 1e-4) -> DataFrame:

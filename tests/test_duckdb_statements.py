@@ -3,11 +3,11 @@
 import pytest
 
 from cohortflow import plans
-from cohortflow.plans import activity_queries, cleaning_queries, cohort_queries, feature_queries, model_queries
+from cohortflow.plans import activity_queries, cleaning_queries, cohort_queries, feature_queries, growth_queries, model_queries
 
 from oracle import assert_same
 
-MODULES = [cohort_queries, feature_queries, cleaning_queries, activity_queries, model_queries]
+MODULES = [cohort_queries, feature_queries, cleaning_queries, activity_queries, growth_queries, model_queries]
 
 
 def query(name):
