@@ -194,7 +194,8 @@ def build_bundle_inputs(t, kept: DataFrame | None = None):
     rows = materialize(split_rows(t, kept).orderBy(*KEY))
     bundle = fit_encoding(rows.filter(F.col("split") == "train"))
     bundle.check()
-    return rows, bundle, M.assemble(bundle.features(rows, keep=[*KEY, "y", "split"]), bundle.feature_list)
+    frame = materialize(bundle.features(rows, keep=[*KEY, "y", "split"]))  # fitted and scored
+    return rows, bundle, M.assemble(frame, bundle.feature_list)
 
 
 def _report_all(pred: DataFrame) -> DataFrame:
