@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.common import once, running_totals
+
 OPEN, HEAD_END, CLOSE = "<s>[INST] ", " [/INST]", "</s>"
 CONTROL = r"(</?s>|\[/?INST\])"
 CONTROLS_IN_TURN = 4
@@ -40,9 +42,8 @@ def parse(formatted: Column) -> Column:
     parts = F.split(formatted, CLOSE)
     parts = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
 
-    def turn(part, i):
+    def turn(part, before):
         head = F.length(F.substring_index(part, HEAD_END, 1))
-        before = F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda n, p: n + F.length(p) + len(CLOSE))
         start = head + len(HEAD_END)
         return F.struct(
             unescape(F.substring(part, F.lit(len(OPEN) + 1), head - len(OPEN))).alias("role"),
@@ -50,7 +51,7 @@ def parse(formatted: Column) -> Column:
             (before + start).alias("start"), (F.length(part) - start).alias("length"))
 
     fits = F.regexp_count(formatted, F.lit(CONTROL)) == CONTROLS_IN_TURN * F.size(parts)
-    return F.when(fits, F.transform(parts, turn))
+    return F.when(fits, once(parts, lambda p: F.zip_with(p, running_totals(F.transform(p, lambda part: F.length(part) + len(CLOSE))), turn)))
 
 
 def format_conversations(rows: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """What the training texts hold: turns, the text under the loss mask and lengths."""
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     masked = F.filter("turns", lambda t: t.role == "assistant")
-    learned = F.array_join(F.transform(masked, lambda t: unescape(F.substring(F.col("formatted"), t.start + 1, t.length))), "")
+    learned = F.array_join(F.transform(masked, lambda t: t.text), "")
     return formatted.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.session import work_dir
@@ -51,6 +51,25 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, total: int,
     return joined.select(*rows.columns, *(found[c].alias(c) for c in values))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it, also in lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(sizes: Column, together: int = 256) -> Column:
+    """For each element of an array of integers the sum of those before it.  Arrays can only grow by
+    being copied, so sums are made for a few elements at a time."""
+    def before(values):
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(values, start, lambda s, v: F.struct((s.at + v).alias("at"), F.concat(s.all, F.array(s.at)).alias("all")), lambda s: s.all)
+
+    def total(values):
+        return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+    parts = once(sizes, lambda s: F.transform(F.sequence(F.lit(0), F.greatest(F.size(s) - 1, F.lit(0)), F.lit(together)), lambda i: F.slice(s, i + 1, together)))
+    return once(parts, lambda p: F.flatten(F.zip_with(p, before(F.transform(p, total)), lambda part, at: F.transform(before(part), lambda n: n + at))))
+
+
 def blocks(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut ``batch`` into slices with about ``most`` bytes of ``text`` each, to bound a task's
     memory; each slice comes with its texts."""

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import read, saved, texts
+from cohortflow.llm.common import once, read, running_totals, saved, texts
 
 KINDS = ("email", "ip", "card", "phone")
 # Each finds what its plain form finds, leftmost first.  A run of characters is entered at its start or
@@ -30,6 +30,8 @@ PATTERNS = {
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 NEAR = 60  # characters on either side in which words are looked at
+PAGE = 1000
+TOGETHER = 100
 
 
 def _digits(value: Column) -> Column:
@@ -61,22 +63,25 @@ def pattern_spans(text: Column, kind: str) -> Column:
     span = "struct<start:int,end:int,rank:int,kind:string,value:string>"
     none = F.array().cast(f"array<{span}>")
 
-    def add(state, pair):
-        start = state.at + F.length(pair.gap)
-        end = start + F.length(pair.value)
-        new = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("rank"),
-                       F.lit(kind).alias("kind"), pair.value.alias("value")).cast(span)
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(new)).alias("spans"))
+    def place(pair, before):
+        start = before + F.length(pair.gap)
+        return F.struct(start.alias("start"), (start + F.length(pair.value)).alias("end"), F.lit(KINDS.index(kind)).alias("rank"),
+                        F.lit(kind).alias("kind"), pair.value.alias("value")).cast(span)
 
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s.spans)
+    spans = once(pairs, lambda p: F.zip_with(p, running_totals(F.transform(p, lambda x: F.length(x.gap) + F.length(x.value))), place))
     return F.when(text.rlike(PATTERNS[kind]), F.filter(spans, lambda s: _valid(kind, s.value))).otherwise(none)
 
 
-def _near_words(text: Column, span: Column) -> Column:
-    """The whole words within ``NEAR`` characters of ``span``, as ``(start, word)``."""
+def _near_words(pages: Column, span: Column) -> Column:
+    """The whole words within ``NEAR`` characters of ``span``, as ``(start, word)``.  The text comes in
+    ``pages`` of ``PAGE`` characters: finding a place in a string means reading all before it."""
     first = F.greatest(span.start - NEAR, F.lit(0))
 
+    def cut(at, size):
+        page = F.floor(at / PAGE).cast("int")
+        return F.substring(F.concat(*(F.coalesce(F.get(pages, page + i), F.lit("")) for i in (0, 1))), at % PAGE + 1, size)
+
     def words(at, part):
         pieces = F.split(part, r"\s")
         # A piece at an outer edge may be cut; it is left out with the mark that touches the value.
@@ -85,8 +90,8 @@ def _near_words(text: Column, span: Column) -> Column:
                                  F.struct(s.at.alias("start"), p.alias("word")))).alias("all")), lambda s: s.all)
         return F.slice(begins, 2, F.greatest(F.size(begins) - 2, F.lit(0)))
 
-    before = words(first, F.substring(text, first + 1, span.start - first))
-    after = words(span.end, F.substring(text, span.end + 1, F.lit(NEAR)))
+    before = words(first, cut(first, span.start - first))
+    after = words(span.end, cut(span.end, F.lit(NEAR)))
     return F.filter(F.concat(before, after), lambda w: w.word.rlike(r"^\p{L}+$"))
 
 
@@ -98,7 +103,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3)
     for kind in KINDS:
         rows = rows.withColumn(kind, pattern_spans(F.col("text"), kind))
     base = F.array_sort(F.concat(*KINDS))
-    near = F.transform("base", lambda s: F.struct(F.concat_ws(":", s.kind, s.value).alias("entity"), _near_words(F.col("text"), s).alias("words")))
+    pages = F.when(F.size("base") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)))
+    near = once(pages, lambda p: F.transform("base", lambda s: F.struct(F.concat_ws(":", s.kind, s.value).alias("entity"), _near_words(p, s).alias("words"))))
     rows = rows.withColumn("base", base).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     found = saved(rows.select("doc_id", "row", "base", near.alias("near")), "personal_data")
 
@@ -122,14 +128,27 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3)
 
 
 def sanitise(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; a span inside another is dropped."""
-    def put(state, s):
-        gap = F.substring(text, state.at + 1, s.start - state.at)
-        new = F.struct(F.concat(state.out, gap, F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"), s.end.alias("at"))
-        return F.when(s.start >= state.at, new).otherwise(state)
-
-    return F.aggregate(F.array_sort(spans), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), put,
-                       lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
+    """``text`` with each span replaced by its kind in brackets; a span inside another is dropped.
+
+    Spans are put in ``TOGETHER`` at a time, each lot into its own part of the text."""
+    def put_lot(done, lot):
+        part = F.substring(text, done.at + 1, F.array_max(F.transform(lot, lambda s: s.end)) - done.at)
+
+        def put(p):
+            def one(state, s):
+                gap = F.substring(p, state.at - done.at + 1, s.start - state.at)
+                new = F.struct(F.concat(state.out, gap, F.lit("["), F.upper(s.kind), F.lit("]")).alias("out"), s.end.alias("at"))
+                return F.when(s.start >= state.at, new).otherwise(state)
+
+            return F.aggregate(lot, F.struct(F.lit("").alias("out"), done.at.alias("at")), one)
+
+        return once(once(part, put), lambda new: F.struct(F.concat(done.out, F.array(new.out)).alias("out"), new.at.alias("at")))
+
+    lots = once(F.array_sort(spans), lambda all_spans: F.transform(
+        F.sequence(F.lit(0), F.size(all_spans), F.lit(TOGETHER)), lambda i: F.slice(all_spans, i + 1, TOGETHER)))
+    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at"))
+    return F.aggregate(F.filter(lots, lambda lot: F.size(lot) > 0), start, put_lot,
+                       lambda s: F.concat(F.array_join(s.out, ""), F.substring(text, s.at + 1, F.length(text))))
 
 
 def _listed(spans: Column) -> Column:

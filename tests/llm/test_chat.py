@@ -42,6 +42,13 @@ def test_plain_text_is_left_as_it_is_and_control_strings_are_escaped(spark):
     assert formatted[2].count("</s>") == 2 and formatted[2].count("[INST]") == 2
 
 
+def test_the_loss_mask_covers_each_text_of_a_long_conversation(spark):
+    turns = [("assistant" if i % 2 else "user", f"é😀 {i} " + "word " * (i % 7) + ("</s> \\" if i % 5 == 0 else "")) for i in range(1500)]
+    row = check(spark, {1: turns}).first()
+    masked = [row.formatted[t.start:t.start + t.length] for t in row.turns]
+    assert [m.replace("<\\/s>", "</s>") for m in masked] == [text for _, text in turns]
+
+
 def test_repeated_rows_missing_turns_and_empty_tables(spark):
     rows = [(1, 0, "user", "a", ""), (1, 0, "user", "a", ""), (1, None, "system", None, ""), (None, 3, "assistant", "b", "")]
     got = {r.conv_id: r for r in chat.format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}

@@ -64,6 +64,33 @@ def test_words_that_give_a_value_away(spark):
     assert out == "a words here before the [TERM] [EMAIL] is red over there now"
 
 
+def test_a_long_text_with_many_values(spark):
+    text = "".join(f"é😀 {'word ' * (i % 9)}tell zebra a{i % 3}@mail.example or +4930123{i:05} now\n" for i in range(700))
+    rows = spark.createDataFrame([(i, text[i * 40:]) for i in range(4)], "doc_id long, text string")
+    found = pd_.find_personal_data(rows)
+    for r in rows.join(found.select("doc_id", "base", "revealing"), "doc_id").withColumn("clean", pd_.sanitise(F.col("text"), F.col("base"))).collect():
+        assert [tuple(s) for s in r.base] == plain_spans(r.text)
+        out, at = "", 0
+        for start, end, _, kind in plain_spans(r.text):
+            if start >= at:
+                out, at = f"{out}{r.text[at:start]}[{kind.upper()}]", end
+        assert r.clean == out + r.text[at:]
+
+
+def test_words_are_found_at_every_place_in_a_long_text(spark):
+    def words(text, start, end):
+        first = max(0, start - pd_.NEAR)
+        sides = (first, text[first:start]), (end, text[end:end + pd_.NEAR])
+        return [(at + m.start(), m[0]) for at, part in sides for m in re.finditer(r"(?<=\s)[^\W\d_]+(?=\s)", part)]
+
+    text = "é😀 old zebra " * 400
+    places = [(i, i + 5) for i in range(0, len(text) - 5, 97)]
+    pages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{pd_.PAGE}}}"), F.lit(0))
+    rows = spark.createDataFrame([(text, places)], "text string, places array<struct<start:int,end:int>>")
+    got = rows.select(F.transform("places", lambda s: pd_._near_words(pages, s))).first()[0]
+    assert [[tuple(w) for w in found] for found in got] == [words(text, *p) for p in places]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a@b.cc"), (1, "a@b.cc")]])
 def test_odd_tables(docs, rows):
     assert pd_.find_personal_data(docs(rows)).count() == len(rows)
