@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import blocks, look_up, read, saved, texts
+from cohortflow.llm.common import blocks, look_up, once, read, saved, texts
 
 VARIABLE = re.compile(r"\S*\d\S*")
 LEADING, FIELDS, SHORT = 3, 4, 8
@@ -81,7 +81,8 @@ def drop_recurring_lines(docs: DataFrame, copy: float = 0.8, **options) -> DataF
     known = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     rows = known.join(drops, (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
     rows = rows.where(F.col("_lines").isNull() | (F.col("_size") < copy * F.length("text")))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
+    left = once(F.split("text", "\n"), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines"), lambda i: lines[i]), "\n"))
     rows = rows.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))

@@ -114,10 +114,13 @@ class Matcher:
         """The logs of the weight found, and of the weight in a thousand words."""
         if not len(self.automaton):
             return 0.0, 0.0
-        folded, found, excused = fold(text), [], []
+        folded, found, excused = fold(text), [], {}  # excused: how far an exception phrase reaches from a place in it
         for end, (weight, size) in self.automaton.iter(folded):
-            (found if weight else excused).append((end - size, end, weight))
-        total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y, _ in excused))
+            if weight:
+                found.append((end - size, end, weight))
+            else:
+                excused.update((at, max(end, excused.get(at, 0))) for at in range(end - size, end))
+        total = sum(w for a, b, w in found if excused.get(a, 0) < b)
         return float(np.log1p(total)), float(np.log1p(1000 * total / len(folded.split()))) if total else 0.0
 
 
