@@ -30,7 +30,21 @@ from cohortflow.llm.labelled import fit_logistic, sample_labels
 LOOKALIKES = str.maketrans("авеікмнорстухѕјԁԛԝһɡαβεικνορτυχ", "abeikmhopctyxsjdqwhgabeiknoptux")
 # Digits and signs, and the letters they stand for.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-FOLDED = {c: STAND_INS.get(chr(c), chr(c) if chr(c).isalpha() else " ") for c in range(128)}
+
+
+class Folded(dict):
+    """What each character is folded to: letters and their marks stay, invisible characters go, and all
+    others separate words.  Filled as characters turn up."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        kind = unicodedata.category(char)
+        invisible = kind in ("Cf", "Me") or 0xFE00 <= code <= 0xFE0F or 0xE0100 <= code <= 0xE01EF
+        self[code] = STAND_INS.get(char, "" if invisible else char if kind[0] in "LM" else " ")
+        return self[code]
+
+
+FOLDED = Folded()
 ACCENTS = re.compile("[̀-ͯ​-‍­]+")
 # Phrases in which a word of abuse is none.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "soap scum")

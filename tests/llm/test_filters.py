@@ -32,6 +32,9 @@ def test_folding_and_exception_phrases():
     assert toxicity.fold("Ѕtup1d! m0rön") == " stupid  moron "
     match = toxicity.Matcher({"trash": 2.0, "moron": 3.0})
     assert match.measure("the trash can")[0] == 0 and match.measure("trash-talk")[0] > 0
+    for before in ("\u201c", "\u2014", "\u00a1", "\u2026", "\u00ab", "\u3010", "\u2764\ufe0f"):
+        assert match.measure(f"so{before}moron\u201d")[0] > 0
+    assert toxicity.fold("हिन्दी") == " हिन्दी "
     assert match.measure("M0RONS") > match.measure("one M0RON among many other words") > match.measure("oxymoron") == (0.0, 0.0)
 
 
