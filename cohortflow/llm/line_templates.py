@@ -2,7 +2,8 @@
 
 Lines are parsed like log messages, down a tree of fixed depth: by their number of words, then by
 their first words, then by the rest with one field left open.  Words with digits are open from the
-start.  Lines that share a path have the same template.  A template that recurs in several documents
+start, unless they are more than a third of the line: then its real values count.  Lines that share a
+path have the same template.  A template that recurs in several documents
 stays in the one with the smallest ``doc_id`` and is dropped from all others.  Short lines recur by
 chance, so they must recur more often and have no open field.
 
@@ -32,6 +33,9 @@ def template_keys(line: str) -> list[int]:
     if not words:
         return []
     hashed = xxhash.xxh64_intdigest
+    if words.count("<*>") > len(words) // 3:  # such as a row of a table
+        words = line.split()
+        return [k - (1 << 64) if (k := hashed(" ".join(words), 1)) >> 63 else k] * (1 if len(words) < SHORT else 2)
     keys = [hashed(" ".join(words), 0)]
     if len(words) >= SHORT:
         size = -(-(len(words) - LEADING) // FIELDS)

@@ -105,3 +105,14 @@ def test_recurring_lines_stay_once(docs):
     assert short.where("text LIKE 'all%'").count() == 1
     assert line_templates.drop_recurring_lines(docs([])).count() == 0
     assert line_templates.drop_recurring_lines(docs(ODD)).count() == len(ODD)
+
+
+def kept(docs, rows, **options):
+    return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs(rows), **options).collect()}
+
+
+def test_rows_of_numbers_are_compared_with_their_values(docs):
+    rng = random.Random(4)
+    tables = [(i, "\n".join(" ".join(str(rng.randint(0, 10 ** 6)) for _ in range(9)) for _ in range(5))) for i in range(6)]
+    assert kept(docs, tables) == dict(tables)
+    assert kept(docs, [*tables, (9, tables[2][1])]) == dict(tables)
