@@ -1,11 +1,15 @@
-"""Drop lines that recur across documents, even where a field in them varies.
+"""Drop lines that recur across documents, even where fields in them vary.
 
-Lines are parsed like log messages, down a tree of fixed depth: by their number of words, then by
-their first words, then by the rest with one field left open.  Words with digits are open from the
-start, unless they are more than a third of the line: then its real values count.  Lines that share a
-path have the same template.  A template that recurs in several documents
-stays in the one with the smallest ``doc_id`` and is dropped from all others.  Short lines recur by
-chance, so they must recur more often and have no open field.
+Lines are grouped like log messages, by their number of words and their first or last words.  In each
+group it is counted how many different lines have a word at a place.  Words rarer than the others of
+their line are fields and are left open, and so are words with digits.  Lines that then agree have the same
+template.  Most of a template's words must be fixed: a line with more digits than that, such as a row
+of a table, is compared with its real values.
+
+A template that recurs in several documents stays in the one with the smallest ``doc_id`` and is
+dropped from all others.  Short lines recur by chance, so they must be in a certain share of all
+documents, and those without letters or digits stay.  Consecutive short lines that together have
+``STRETCH`` words are judged like a long line.
 
 A document that loses nearly all of its text this way is a copy and is dropped whole.  Missing texts
 stay missing, and blank lines stay.  Rows equal in ``doc_id`` and text count as one document; rows
@@ -15,7 +19,11 @@ without a ``doc_id`` are left as they are.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import deque
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,56 +32,173 @@ from pyspark.sql import functions as F
 from cohortflow.llm.common import blocks, look_up, once, read, saved, texts
 
 VARIABLE = re.compile(r"\S*\d\S*")
-LEADING, FIELDS, SHORT = 3, 4, 8
+SHORT, STRETCH = 8, 16
+LEAST_FIXED = 4
+OPEN = zlib.crc32(b"<*>") - (1 << 31)
+BLANK = -1  # in place of a size
+UNIT = "line int, sizes array<int>, short boolean, key long, ends array<long>, words array<int>"
+
+
+def _hash(data: bytes | str, seed: int = 0) -> int:
+    h = xxhash.xxh64_intdigest(data, seed)
+    return h - (1 << 64) if h >> 63 else h
+
+
+def most_open(words: int) -> int:
+    """How many of a template's words may be open: a third, if ``LEAST_FIXED`` others are left."""
+    return max(0, min(words // 3, words - LEAST_FIXED))
 
 
-def template_keys(line: str) -> list[int]:
-    """Hashes of the line's paths: the whole line, then with each of ``FIELDS`` fields open."""
-    words = (VARIABLE.sub("<*>", line) if any(map(str.isdigit, line)) else line).split()
-    if not words:
-        return []
-    hashed = xxhash.xxh64_intdigest
-    if words.count("<*>") > len(words) // 3:  # such as a row of a table
+def line_units(text: str) -> Iterator[tuple]:
+    """What can recur in ``text``, as ``UNIT``: its lines, and stretches of short lines.  ``ends`` are hashes
+    of a line's first and last words, and ``words`` those of all words; lines without fields have none."""
+    run: deque[tuple[int, int, str]] = deque()  # the last short lines: size, words with letters or digits, and text
+    total = 0
+
+    def stretch():
+        return n + 1 - len(run), [size for size, _, _ in run], False, _hash("\n".join(t for _, _, t in run if t), 1), None, None
+
+    for n, line in enumerate(text.split("\n")):
         words = line.split()
-        return [k - (1 << 64) if (k := hashed(" ".join(words), 1)) >> 63 else k] * (1 if len(words) < SHORT else 2)
-    keys = [hashed(" ".join(words), 0)]
-    if len(words) >= SHORT:
-        size = -(-(len(words) - LEADING) // FIELDS)
-        for field in range(FIELDS):
-            a = LEADING + field * size
-            if a < len(words):
-                keys.append(hashed(" ".join([*words[:a], *words[a + size:]]), len(words) * FIELDS + field + 1))
-    return [k - (1 << 64) if k >> 63 else k for k in keys]
+        if len(words) >= SHORT:
+            run.clear()
+            total = 0
+        else:
+            telling = sum(any(map(str.isalnum, w)) for w in words)
+            if run or telling:
+                run.append((len(line) if words else BLANK, telling, " ".join(words)))
+                total += telling
+            if not telling:
+                continue
+            while total - run[0][1] >= STRETCH or not run[0][1]:
+                if run[0][1]:
+                    yield stretch()
+                total -= run.popleft()[1]
+            if total >= STRETCH:
+                yield stretch()
+        plain = " ".join(words)
+        masked = VARIABLE.sub("<*>", plain) if any(map(str.isdigit, plain)) else plain
+        short = len(words) < SHORT
+        if masked != plain and masked.split(" ").count("<*>") > most_open(len(words)):
+            yield n, [len(line)], short, _hash(plain, 2), None, None
+        elif not most_open(len(words)):
+            yield n, [len(line)], short, _hash(masked), None, None
+        else:
+            hashes = [zlib.crc32(w) - (1 << 31) for w in masked.encode("utf-8", "replace").split(b" ")]
+            edge = 2 if short else 3
+            ends = [_hash(np.array([len(words), *part], np.int64).tobytes(), seed) for seed, part in enumerate((hashes[:edge], hashes[-edge:]))]
+            yield n, [len(line)], short, _hash(masked), ends, hashes
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, line, size, short, keys`` for each line that isn't blank."""
+    """``doc_id, text_hash`` and the fields of ``UNIT`` for all that can recur."""
+    schema = pa.schema([("line", pa.int32()), ("sizes", pa.list_(pa.int32())), ("short", pa.bool_()), ("key", pa.int64()),
+                        ("ends", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
+
     def parse(batches):
         for batch in batches:
             for part, values in blocks(batch):
-                rows = [(i, n, len(line), keys) for i, text in enumerate(values) for n, line in enumerate(text.split("\n")) if (keys := template_keys(line))]
-                doc, line, size, keys = zip(*rows) if rows else ([], [], [], [])
+                rows = [(i, *unit) for i, text in enumerate(values) for unit in line_units(text)]
+                doc, *columns = zip(*rows) if rows else [[]] * 7
                 doc = pa.array(doc, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(doc), part.column("text_hash").take(doc), pa.array(line, pa.int32()), pa.array(size, pa.int32()),
-                     pa.array([len(k) == 1 for k in keys], pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "text_hash", "line", "size", "short", "keys"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(doc), part.column("text_hash").take(doc),
+                                                  *(pa.array(c, f.type) for c, f in zip(columns, schema))], ["doc_id", "text_hash", *schema.names])
 
     rows = texts(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
-    return rows.mapInArrow(parse, "doc_id long, text_hash long, line int, size int, short boolean, keys array<long>")
-
-
-def recurring_lines(docs: DataFrame, least: int = 2, least_short: int = 10) -> DataFrame:
+    return rows.mapInArrow(parse, f"doc_id long, text_hash long, {UNIT}")
+
+
+def open_fields(words: list[int], counts: list[int]) -> list[int]:
+    """Hashes of the templates a line may have: its rarest words are open, up to each level of ``counts``."""
+    most, keys = most_open(len(words)), []
+    for level in sorted(set(counts))[1:]:
+        opened = [OPEN if n < level else w for w, n in zip(words, counts)]
+        if opened.count(OPEN) > most:
+            break
+        keys.append(_hash(np.array(opened, np.int64).tobytes(), 3))
+    return keys
+
+
+def _templates_in_groups(batches):
+    """``open_fields`` for lines sorted by group; a group's lines have the same number of words."""
+    def find(rows):
+        groups = np.stack([rows.column(c).to_numpy(zero_copy_only=False) for c in ("side", "end")])
+        cuts = [0, *(np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+        keys = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            words = rows.column("words").slice(a, b - a).combine_chunks().flatten().to_numpy().reshape(b - a, -1)
+            if b - a <= 32:
+                counts = (words[:, None] == words[None]).sum(axis=1)
+            else:
+                counts = np.stack([n[at] for _, at, n in (np.unique(c, return_inverse=True, return_counts=True) for c in words.T)], axis=1)
+            keys += map(open_fields, words.tolist(), counts.tolist())
+        return pa.RecordBatch.from_arrays([*(rows.column(c).combine_chunks() for c in ("key", "n")), pa.array(keys, pa.list_(pa.int64()))], ["key", "n", "templates"])
+
+    waiting = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = [batch.column(c)[-1].as_py() for c in ("side", "end")]
+        begins = int(np.argmax((batch.column("side").to_numpy() == last[0]) & (batch.column("end").to_numpy() == last[1])))
+        if waiting and (begins or [waiting[-1].column(c)[-1].as_py() for c in ("side", "end")] != last):
+            yield find(pa.Table.from_batches([*waiting, batch.slice(0, begins)]))
+            waiting = []
+        elif begins:
+            yield find(pa.Table.from_batches([batch.slice(0, begins)]))
+        waiting.append(batch.slice(begins))
+    if waiting:
+        yield find(pa.Table.from_batches(waiting))
+
+
+def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
+    """``key, n, templates`` for the lines with fields: how often the line occurs, and its templates.
+
+    A group of up to ``together`` different lines is counted in one place, a larger one word by word."""
+    at = ["doc_id", "text_hash", "line"]
+    different = lines.where("words IS NOT NULL").groupBy("key").agg(F.min(F.struct(*at)).alias("at"), F.first("ends").alias("ends"), F.count("*").alias("n"))
+    different = different.select("key", "n", "at.*", F.posexplode("ends").alias("side", "end"))
+    alike = different.groupBy("side", "end").agg(F.count("*").alias("lines")).where("lines > 1")
+    members = different.join(alike, ["side", "end"]).join(lines.where("words IS NOT NULL").select(*at, "key", "words"), [*at, "key"])
+    members = saved(members.select("key", "n", "side", "end", "lines", "words").dropDuplicates(["key", "side"]), "alike_lines")
+    result = "key long, n long, templates array<long>"
+    small = members.where(F.col("lines") <= together).select("key", "n", "side", "end", "words")
+    found = small.repartition("side", "end").sortWithinPartitions("side", "end").mapInArrow(_templates_in_groups, result)
+
+    large = members.where(F.col("lines") > together)
+    total = large.agg(F.sum(F.size("words"))).first()[0]
+    if total:
+        placed = large.select("key", "n", "side", "end", F.posexplode("words").alias("place", "word"))
+        placed = placed.withColumn("spot", F.xxhash64("side", "end", "place", "word")).drop("end")
+        spots = placed.groupBy("spot").agg(F.count("*").alias("lines")).where("lines > 1")
+        counted = look_up(placed, spots, "spot", "lines", total, "key").groupBy("key", "n", "side").agg(
+            F.array_sort(F.collect_list(F.struct("place", "word", F.coalesce("lines", F.lit(1)).alias("lines")))).alias("words"))
+
+        def leave_open(batches):
+            for batch in batches:
+                keys = [open_fields([w["word"] for w in line], [w["lines"] for w in line]) for line in batch.column("words").to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(keys, pa.list_(pa.int64()))], ["key", "n", "templates"])
+
+        found = found.unionByName(counted.mapInArrow(leave_open, result))
+    return found.where(F.size("templates") > 0).groupBy("key", "n").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates"))
+
+
+def recurring_lines(docs: DataFrame, least: int = 2, least_short: int = 10, share_short: float = 0.005) -> DataFrame:
     """``doc_id, text_hash, lines, size``: for each document the numbers of its lines to drop, and their
-    characters.  A template recurs from ``least`` documents on, a short line from ``least_short``."""
+    characters.  A template recurs from ``least`` documents on, a short line from ``least_short`` that are
+    also ``share_short`` of all."""
     lines = saved(parse_lines(docs), "lines")
-    paths = lines.select("doc_id", "text_hash", "line", "size", "short", F.explode("keys").alias("key"))
-    templates = paths.groupBy("key").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.max("short").alias("brief"))
-    templates = saved(templates.where("first < last").where(F.when(F.col("brief"), F.col("n") >= least_short).otherwise(F.col("n") >= least)), "templates")
+    fields = saved(line_templates(lines), "fields")
+    units = lines.select("doc_id", "text_hash", "line", "sizes", "short", "key")
+    known = look_up(units, fields, "key", "n", lines.count(), "line").drop("n")
+    paths = saved(known.withColumn("key", F.explode(F.concat(F.array("key"), F.coalesce("templates", F.array().cast("array<long>"))))).drop("templates"), "paths")
+    enough = max(least_short, share_short * docs.select("doc_id").distinct().count())
+    templates = paths.groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.max("short").alias("short")).groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("documents"), F.sum("n").alias("n"), F.max("short").alias("short"))
+    templates = saved(templates.where("documents > 1").where(F.col("documents") >= F.when(F.col("short"), enough).otherwise(least)), "templates")
     total = templates.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     found = look_up(paths, templates.select("key", "first", "n"), "key", "n", total, "line").where("first < doc_id")
-    found = found.groupBy("doc_id", "text_hash", "line").agg(F.first("size").alias("size"))
+    found = found.select("doc_id", "text_hash", "line", F.posexplode("sizes").alias("after", "size")).where(F.col("size") != BLANK)
+    found = found.groupBy("doc_id", "text_hash", (F.col("line") + F.col("after")).alias("line")).agg(F.first("size").alias("size"))
     return found.groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("lines"), F.sum("size").alias("size"))
 
 

@@ -116,3 +116,30 @@ def test_rows_of_numbers_are_compared_with_their_values(docs):
     tables = [(i, "\n".join(" ".join(str(rng.randint(0, 10 ** 6)) for _ in range(9)) for _ in range(5))) for i in range(6)]
     assert kept(docs, tables) == dict(tables)
     assert kept(docs, [*tables, (9, tables[2][1])]) == dict(tables)
+
+
+def test_short_lines_are_judged_by_their_share_of_documents(docs):
+    rows = [(i, f"{prose(i)}\n}}\n* * *" + "\nYes." * (12 if i == 3 else i == 4) + "\nAll rights reserved." * (i % 2)) for i in range(40)]
+    got = kept(docs, rows, share_short=0.4)
+    assert got == {i: t if i < 2 else t.replace("\nAll rights reserved.", "") for i, t in rows}
+    assert kept(docs, rows, share_short=0.6) == dict(rows)
+
+
+def test_a_passage_of_short_lines_recurs_as_a_whole(docs):
+    words = prose(5, 61).split()
+    poem = [" ".join(words[i:i + 4]) for i in range(0, 60, 4)] + words[60:]
+    rows = [(i, "\n".join([prose(10 + i), f"one{i}", "", *poem[:7], "", *poem[7:], f"two {i}", prose(20 + i)])) for i in range(3)]
+    got = kept(docs, rows)
+    assert got[0] == rows[0][1]
+    assert all(got[i] == "\n".join([prose(10 + i), f"one{i}", "", "", f"two {i}", prose(20 + i)]) for i in (1, 2))
+
+
+def test_fields_may_stand_anywhere_in_a_line(docs):
+    names, parts = ["Ann", "Bo", "Cy", "Ann", "Di"], ["sport", "music", "sport", "art", "food"]
+    lines = ["this long piece was written for you by {} in our {} section today", "{} wrote this piece for the good people of {} late last night",
+             "posted today by {} in {} news", "the next train to the old {}  {} will leave in ten minutes"]
+    rows = [(i, "\n".join([prose(i), *(x.format(a, b) for x in lines), prose(30 + i)])) for i, (a, b) in enumerate(zip(names, parts))]
+    assert kept(docs, rows, least_short=5) == {i: t if not i else f"{prose(i)}\n{prose(30 + i)}" for i, t in rows}
+    parsed = line_templates.parse_lines(docs(rows + [(50 + i, f"the next train to the old {i * 'a'} b will leave in ten minutes") for i in range(1, 50)]))
+    together, apart = ({r.key: set(r.templates) for r in line_templates.line_templates(parsed, n).collect()} for n in (100, 1))
+    assert together == apart and together
