@@ -3,8 +3,9 @@
 Addresses, card and phone numbers are found by pattern.  Words can reveal them as well: one that
 keeps turning up beside the same address tells who is meant even where the address is taken out.
 For each protected value and each word near it, the corpus gives their pointwise mutual
-information.  Where that reaches ``disclosure`` of the value's own information content, the
-word's occurrences beside the value are marked too.
+information, from the numbers of different texts that hold the value, the word anywhere, and both side by
+side.  Where that reaches ``disclosure`` of the value's own information content, the word is marked
+wherever it stands, also in texts without the value.
 
 Positions count code points and ends are exclusive.  Missing and empty texts have no spans.  Equal
 contexts count once, so copies of a document are no evidence.  Repeated rows each get their spans.
@@ -28,6 +29,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+WORD = r"\p{L}[\p{L}\p{M}]*+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 NEAR = 60  # characters on either side in which words are looked at
 PAGE = 1000
@@ -95,9 +97,28 @@ def _near_words(pages: Column, span: Column) -> Column:
     return F.filter(F.concat(before, after), lambda w: w.word.rlike(r"^\p{L}+$"))
 
 
+def _different_words(rows: DataFrame) -> DataFrame:
+    """``text_hash, word`` for each word of each text, in lower case."""
+    return rows.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+
+
+def _places(text: Column, words: Column, base: Column) -> Column:
+    """Spans of kind ``term`` where one of ``words`` stands in ``text`` outside the spans ``base``."""
+    found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    runs = F.zip_with(found, F.slice(F.split(text, WORD, -1), 1, F.size(found)), lambda w, g: F.struct(w.alias("word"), F.length(g).alias("gap")))
+
+    def place(run, before):
+        start = before + run.gap
+        return F.struct(start.alias("start"), (start + F.length(run.word)).alias("end"), F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.lower(run.word).alias("word"))
+
+    placed = once(runs, lambda r: F.zip_with(r, running_totals(F.transform(r, lambda x: x.gap + F.length(x.word))), place))
+    free = F.filter(F.filter(placed, lambda w: F.array_contains(words, w.word)), lambda w: ~F.exists(base, lambda s: (s.start < w.end) & (w.start < s.end)))
+    return F.transform(free, lambda w: F.struct(w.start.alias("start"), w.end.alias("end"), w["rank"].alias("rank"), w.kind.alias("kind")))
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3) -> DataFrame:
     """``doc_id, base, revealing`` for each document: arrays of ``(start, end, rank, kind)``, the second
-    with the words (kind ``term``) that give a protected value away.  A word needs ``least``
+    with the words (kind ``term``) that give a protected value away, wherever they stand.  A word needs ``least``
     different contexts with the value."""
     rows = texts(docs)
     for kind in KINDS:
@@ -108,20 +129,22 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3)
     rows = rows.withColumn("base", base).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     found = saved(rows.select("doc_id", "row", "base", near.alias("near")), "personal_data")
 
-    places = found.select("row", F.explode("near").alias("near")).select("row", "near.entity", F.explode("near.words").alias("w"))
-    places = places.select("row", "entity", F.lower("w.word").alias("word"), "w.start", F.length("w.word").alias("size"))
-    contexts = found.select(F.explode("near").alias("near")).select(
-        "near.entity", F.array_distinct(F.transform("near.words", lambda w: F.lower(w.word))).alias("words")).distinct()
-    pairs = contexts.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("both"))
-    by_entity = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    by_word = pairs.groupBy("word").agg(F.sum("both").alias("with_word"))
-    total = contexts.agg(F.count("*").alias("total"))
+    contexts = found.select("row.text_hash", F.explode("near").alias("near")).select(
+        "text_hash", "near.entity", F.array_distinct(F.transform("near.words", lambda w: F.lower(w.word))).alias("words"))
+    beside = contexts.withColumn("context", F.xxhash64("words")).select("text_hash", "entity", "context", F.explode("words").alias("word"))
+    pairs = saved(beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("both"))
+                  .where(F.col("contexts") >= least), "pairs")
+    by_entity = contexts.groupBy("entity").agg(F.count_distinct("text_hash").alias("with_entity"))
+    words = _different_words(texts(docs))
+    by_word = words.join(pairs.select("word").distinct(), "word").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
+    total = found.agg(F.count_distinct("row.text_hash").alias("total"))
     information = F.log(F.col("total") / F.col("with_entity"))
     shared = F.log(F.col("both") * F.col("total") / (F.col("with_entity") * F.col("with_word")))
-    tells = (pairs.where(F.col("both") >= least).join(by_entity, "entity").join(by_word, "word").join(F.broadcast(total))
-             .where((information > 0) & (shared >= disclosure * information)).select("entity", "word"))
-    term = F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end"), F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"))
-    revealing = places.join(tells, ["entity", "word"]).groupBy("row").agg(F.array_sort(F.collect_set(term)).alias("revealing"))
+    tells = saved(pairs.join(by_entity, "entity").join(by_word, "word").join(F.broadcast(total))
+                  .where((information > 0) & (shared >= disclosure * information)).select("word").distinct(), "revealing_words")
+    holders = words.join(tells, "word").groupBy("text_hash").agg(F.collect_set("word").alias("words"))
+    holding = rows.select("row", "text", "base").join(holders, F.col("row.text_hash") == F.col("text_hash"))
+    revealing = holding.select("row", _places(F.col("text"), F.col("words"), F.col("base")).alias("revealing")).dropDuplicates(["row"])
     plain = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.rank.alias("rank"), s.kind.alias("kind")))
     out = found.select("doc_id", "row", plain.alias("base")).join(revealing.withColumnRenamed("row", "_row"), F.col("row").eqNullSafe(F.col("_row")), "left")
     return out.select("doc_id", F.col("row.text_hash").alias("text_hash"), "base", F.coalesce("revealing", F.array().cast(out.schema["base"].dataType)).alias("revealing"))

@@ -94,3 +94,20 @@ def test_words_are_found_at_every_place_in_a_long_text(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a@b.cc"), (1, "a@b.cc")]])
 def test_odd_tables(docs, rows):
     assert pd_.find_personal_data(docs(rows)).count() == len(rows)
+
+
+def revealed(spark, texts):
+    got = pd_.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[texts[r.doc_id][s.start:s.end] for s in r.revealing] for r in sorted(got, key=lambda r: r.doc_id)]
+
+
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    texts = [f"{w} Schmidt ann@mail.example {w}" + " and so on" * 20 + " schmidt" * (w == "red") for w in ("red", "old", "new", "wet", "dry")]
+    texts += ["Nothing but Schmidt here", *(f"and so on {i * 'a'}" for i in range(60))]
+    assert revealed(spark, texts) == [["Schmidt", "schmidt"], *[["Schmidt"]] * 5, *[[]] * 60]
+
+
+def test_common_words_reveal_nothing(spark):
+    texts = [f"{w} table ann@mail.example {w}" for w in ("red", "old", "new")] + [f"{i * 'a'} table" for i in range(40)]
+    texts += [f"{i * 'b'} bob@mail.example" for i in range(9)]
+    assert not any(revealed(spark, texts))
