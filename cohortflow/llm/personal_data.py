@@ -76,7 +76,7 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def _near_words(pages: Column, span: Column) -> Column:
-    """The whole words within ``NEAR`` characters of ``span``, as ``(start, word)``.  The text comes in
+    """The whole words (runs of letters) within ``NEAR`` characters of ``span``, as ``(start, word)``.  The text comes in
     ``pages`` of ``PAGE`` characters: finding a place in a string means reading all before it."""
     first = F.greatest(span.start - NEAR, F.lit(0))
 
@@ -85,16 +85,16 @@ def _near_words(pages: Column, span: Column) -> Column:
         return F.substring(F.concat(*(F.coalesce(F.get(pages, page + i), F.lit("")) for i in (0, 1))), at % PAGE + 1, size)
 
     def words(at, part):
-        pieces = F.split(part, r"\s")
-        # A piece at an outer edge may be cut; it is left out with the mark that touches the value.
-        begins = F.aggregate(pieces, F.struct(at.alias("at"), F.array().cast("array<struct<start:int,word:string>>").alias("all")),
-                             lambda s, p: F.struct((s.at + F.length(p) + 1).alias("at"), F.concat(s.all, F.array(
-                                 F.struct(s.at.alias("start"), p.alias("word")))).alias("all")), lambda s: s.all)
-        return F.slice(begins, 2, F.greatest(F.size(begins) - 2, F.lit(0)))
-
-    before = words(first, cut(first, span.start - first))
-    after = words(span.end, cut(span.end, F.lit(NEAR)))
-    return F.filter(F.concat(before, after), lambda w: w.word.rlike(r"^\p{L}+$"))
+        runs = F.zip_with(F.regexp_extract_all(part, F.lit(WORD), F.lit(0)), F.split(part, WORD, -1), lambda w, g: F.struct(w.alias("word"), g.alias("gap")))
+        return F.aggregate(F.filter(runs, lambda x: x.word.isNotNull()), F.struct(at.alias("at"), F.array().cast("array<struct<start:int,word:string>>").alias("all")),
+                           lambda s, x: F.struct((s.at + F.length(x.gap) + F.length(x.word)).alias("at"), F.concat(s.all, F.array(
+                               F.struct((s.at + F.length(x.gap)).alias("start"), x.word.alias("word")))).alias("all")), lambda s: s.all)
+
+    # One more character at each outer edge tells whether a word is cut there.
+    outer = F.greatest(first - 1, F.lit(0))
+    before = F.filter(words(outer, cut(outer, span.start - outer)), lambda w: w.start >= first)
+    after = F.filter(words(span.end, cut(span.end, F.lit(NEAR + 1))), lambda w: w.start + F.length(w.word) <= span.end + NEAR)
+    return F.concat(before, after)
 
 
 def _different_words(rows: DataFrame) -> DataFrame:

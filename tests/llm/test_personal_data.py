@@ -79,9 +79,9 @@ def test_a_long_text_with_many_values(spark):
 
 def test_words_are_found_at_every_place_in_a_long_text(spark):
     def words(text, start, end):
-        first = max(0, start - pd_.NEAR)
-        sides = (first, text[first:start]), (end, text[end:end + pd_.NEAR])
-        return [(at + m.start(), m[0]) for at, part in sides for m in re.finditer(r"(?<=\s)[^\W\d_]+(?=\s)", part)]
+        before = [m for m in re.finditer(r"[^\W\d_]+", text[:start]) if m.start() >= start - pd_.NEAR]
+        after = [m for m in re.compile(r"[^\W\d_]+").finditer(text, end) if m.end() <= end + pd_.NEAR]
+        return [(m.start(), m[0]) for m in before + after]
 
     text = "é😀 old zebra " * 400
     places = [(i, i + 5) for i in range(0, len(text) - 5, 97)]
@@ -111,3 +111,8 @@ def test_common_words_reveal_nothing(spark):
     texts = [f"{w} table ann@mail.example {w}" for w in ("red", "old", "new")] + [f"{i * 'a'} table" for i in range(40)]
     texts += [f"{i * 'b'} bob@mail.example" for i in range(9)]
     assert not any(revealed(spark, texts))
+
+
+def test_names_beside_punctuation_and_at_the_start_reveal(spark):
+    texts = ["Schmidt, ann@mail.example red", "(Schmidt) ann@mail.example old", "Schmidt ann@mail.example new", *(i * "a" for i in range(40))]
+    assert revealed(spark, texts) == [*[["Schmidt"]] * 3, *[[]] * 40]
