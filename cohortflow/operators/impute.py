@@ -4,21 +4,25 @@ Exact k-nearest-neighbour vote, as joins.  Activity vectors are small counts, so
 vector: donors are reduced to the ``k`` of each vector that could ever be chosen (smallest keys), and
 equal targets are answered once.
 
-Space is cut into cubes.  A target looks only into the cubes within half a cube's width of it, which
-hold every donor up to that distance.  If its ``k``-th neighbour is no farther, the answer is settled;
-the other targets try again with wider cubes.  The first cubes hold a single vector, which settles
-most targets.
+Space is cut into cells by a tree built from a sample of the donors.  A target first looks into its own
+cell, which holds at least ``k`` donors.  No closer donor can then lie farther away than the ``k``-th of them,
+so the target visits only those other cells that reach into this distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
+from cohortflow.operators.cells import Cells
 from cohortflow.session import materialize
 
-WIDER = 4
+IN_CELL = 128  # donor vectors in a cell, more where there would be over ``MOST_CELLS``
+MOST_CELLS = 16_384
+SAMPLED = 100_000
 
 
 def _donor_entries(donors: DataFrame, features: list[str], label: str, k: int) -> DataFrame:
@@ -26,51 +30,57 @@ def _donor_entries(donors: DataFrame, features: list[str], label: str, k: int) -
     planned as a group limit that also runs before the shuffle."""
     w = Window.partitionBy(*features).orderBy(*KEY)
     return (donors.select(*KEY, *features, F.col(label).alias("_label"))
-            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn"))
-
-
-def _votes_within(targets: DataFrame, entries: DataFrame, features: list[str], k: int, width: int,
-                  bounds: dict[str, tuple[int, int]]) -> DataFrame:
-    """For each target vector with a donor in the cubes around it: the vote of the ``k`` nearest
-    (``_imputed``), their number and the largest squared distance among them."""
-    reach = width // 2
-    near = targets
-    for i, f in enumerate(features):
-        sides = F.array_distinct(F.array(*[F.floor((F.col(f) + d) / width) for d in (-reach, reach)]))
-        low, high = (b // width for b in bounds[f])
-        near = near.withColumn(f"_c{i}", F.explode(sides)).filter(F.col(f"_c{i}").between(low, high))
-    cubes = [f"_c{i}" for i in range(len(features))]
-    donors = entries.select(*KEY, "_label", *[F.col(f).alias(f"_v{i}") for i, f in enumerate(features)],
-                            *[F.floor(F.col(f) / width).alias(c) for f, c in zip(features, cubes)])
+            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k))
+
+
+def _vectors(columns: tuple[pd.Series, ...]) -> np.ndarray:
+    return np.column_stack([c.to_numpy(dtype=float) for c in columns])
+
+
+def _donor_cells(entries: DataFrame, features: list[str], k: int) -> Cells:
+    """Cells with about ``IN_CELL`` donor vectors each, from a sample of ``SAMPLED`` at most."""
+    vectors = entries.filter(F.col("_rn") == 1).select(*features)
+    total = vectors.count()
+    share = min(1.0, SAMPLED / max(1, total))
+    chosen = vectors.filter(F.pmod(F.xxhash64(*features), F.lit(1_000_000)) < int(share * 1_000_000))
+    points = chosen.toPandas().to_numpy(dtype=float)
+    return Cells(points, max(k, round(IN_CELL * share), len(points) // MOST_CELLS))
+
+
+def _nearest(visits: DataFrame, entries: DataFrame, features: list[str], k: int, known: DataFrame | None = None) -> DataFrame:
+    """The ``k`` donors nearest to each target vector in the cells it visits, and among those ``known``."""
+    donors = entries.select(*KEY, "_label", "_cell", *[F.col(f).alias(f"_v{i}") for i, f in enumerate(features)])
     distance = sum(((F.col(f) - F.col(f"_v{i}")) ** 2 for i, f in enumerate(features)), F.lit(0))
-    pairs = near.join(donors, cubes).select(*features, *KEY, "_label", distance.alias("_distance"))
+    found = visits.join(donors, "_cell").select(*features, *KEY, "_label", distance.alias("_distance"))
+    found = found if known is None else found.unionByName(known)
     w = Window.partitionBy(*features).orderBy("_distance", *KEY)
-    return (pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).groupBy(*features)
-            .agg(F.mode("_label", True).alias("_imputed"), F.count("*").alias("_n"), F.max("_distance").alias("_farthest")))
-
-
-def nearest_votes(targets: DataFrame, entries: DataFrame, features: list[str], k: int) -> DataFrame | None:
-    """``features`` and ``_imputed`` for all target vectors; None without donors."""
-    ends = [end(f).alias(f"{end.__name__}_{f}") for f in features for end in (F.min, F.max)]
-    held, asked = entries.agg(*ends).first(), targets.agg(*ends).first()
-    if None in held or None in asked:
-        return None
-    bounds = {f: (held[f"min_{f}"], held[f"max_{f}"]) for f in features}
-    span = max(max(held[f"max_{f}"], asked[f"max_{f}"]) - min(held[f"min_{f}"], asked[f"min_{f}"]) for f in features)
-    settled, width = None, 1
-    while True:
-        everything = width // 2 >= span
-        found = materialize(_votes_within(targets, entries, features, k, width, bounds))
-        if not everything:
-            found = found.filter((F.col("_n") == k) & (F.col("_farthest") <= (width // 2) ** 2))
-        votes = found.select(*features, "_imputed")
-        settled = votes if settled is None else settled.unionByName(votes)
-        if everything:
-            return settled
-        targets = materialize(targets.join(votes, features, "left_anti"))
-        if targets.isEmpty():
-            return settled
-        width *= WIDER
+    return found.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
+
+
+def nearest_votes(targets: DataFrame, entries: DataFrame, features: list[str], k: int) -> DataFrame:
+    """``features`` and ``_imputed`` for all target vectors; there must be donors."""
+    cells = _donor_cells(entries, features, k)
+
+    def cell_of(*columns: Column) -> Column:
+        return F.pandas_udf(lambda *v: pd.Series(cells.of(_vectors(v))), "int")(*columns)
+
+    placed = materialize(entries.withColumn("_cell", cell_of(*features)))
+    extents = placed.groupBy("_cell").agg(*[end(f).alias(f"{end.__name__}_{f}") for end in (F.min, F.max) for f in features]).toPandas()
+    low, high = np.full((2, cells.count, len(features)), np.nan)
+    low[extents["_cell"]], high[extents["_cell"]] = (extents[[f"{end}_{f}" for f in features]] for end in ("min", "max"))
+    cells.fit(low, high)
+
+    def others(*columns: Column) -> Column:
+        """The cells within the distance in the last column, but for the target's own."""
+        def find(*v: pd.Series) -> pd.Series:
+            points = _vectors(v[:-1])
+            return pd.Series([[c for c in near if c != own] for near, own in zip(cells.within(points, v[-1].to_numpy()), cells.of(points))])
+        return F.pandas_udf(find, "array<int>")(*columns)
+
+    near = materialize(_nearest(targets.withColumn("_cell", cell_of(*features)), placed, features, k))
+    reach = near.groupBy(*features).agg(F.max("_distance").alias("_farthest"))
+    visits = reach.select(*features, F.explode(others(*features, "_farthest")).alias("_cell"))
+    return _nearest(visits, placed, features, k, near).groupBy(*features).agg(F.mode("_label", True).alias("_imputed"))
 
 
 def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int = 5,
@@ -91,9 +101,8 @@ def knn_impute(df: DataFrame, features: list[str], label: str = "gender", k: int
     donors = whole.filter(is_donor if donor_filter is None else is_donor & donor_filter)
     entries = materialize(_donor_entries(donors, features, label, k))
     targets = materialize(whole.filter(is_target).select(*features).distinct())
-    votes = nearest_votes(targets, entries, features, k)
-    if votes is None:
+    if entries.isEmpty() or targets.isEmpty():
         return df
-    out = filled.join(votes, features, "left")
+    out = filled.join(nearest_votes(targets, entries, features, k), features, "left")
     return out.select(*[F.when(is_target, F.col("_imputed")).otherwise(F.col(label)).alias(label) if c == label
                         else F.col(c) for c in df.columns])

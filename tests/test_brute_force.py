@@ -12,6 +12,7 @@ from cohortflow import KEY
 from cohortflow.operators import impute as I
 from cohortflow.operators import paths as P
 from cohortflow.operators import segments as G
+from cohortflow.operators.cells import Cells
 
 D1 = dt.date(2024, 1, 1)
 
@@ -66,12 +67,13 @@ def knn_brute(rows, features, k=5):
     return out
 
 
-@pytest.mark.parametrize("seed,largest", [(1, 3), (2, 40), (3, 300)])
-def test_knn_matches_brute_force(spark, seed, largest):
+@pytest.mark.parametrize("seed,largest,count,in_cell", [(1, 3, 60, 128), (2, 40, 60, 4), (3, 300, 800, 8)])
+def test_knn_matches_brute_force(spark, monkeypatch, seed, largest, count, in_cell):
+    monkeypatch.setattr(I, "IN_CELL", in_cell)
     rnd = random.Random(seed)
     features = ["a", "b"]
-    rows = []
-    for i in range(60):
+    rows = [{"user_id": f"far{i}", "cohort_date": D1, "a": a, "b": b, "gender": None} for i, (a, b) in enumerate([(10 ** 6, 0), (-50, 10 ** 9)])]
+    for i in range(count):
         g = rnd.choice(["male", "female", "female", "unknown", None, "other"])
         rows.append({"user_id": f"u{i:03d}", "cohort_date": D1, "a": rnd.randint(0, largest), "b": rnd.randint(-2, 2), "gender": g})
     df = spark.createDataFrame([(r["user_id"], r["cohort_date"], r["a"], r["b"], r["gender"]) for r in rows],
@@ -91,6 +93,31 @@ def test_knn_with_few_donors_uses_all(spark):
     assert got["c"] == "female"
 
 
+@pytest.mark.parametrize("genders", [("male", "female", "other"), ("unknown", None, "other"), ()])
+def test_knn_without_unknowns_or_donors_changes_nothing(spark, genders):
+    rows = [(f"u{i}", D1, i, g) for i, g in enumerate(genders)]
+    df = spark.createDataFrame(rows, "user_id string, cohort_date date, x long, gender string")
+    assert sorted(map(tuple, I.knn_impute(df, ["x"]).collect())) == rows
+
+
+def test_cells_miss_no_point_and_skip_most():
+    rng = np.random.default_rng(4)
+    points = np.unique(np.minimum(rng.geometric(0.3, (20_000, 3)) - 1, 30) * rng.integers(0, 2, (20_000, 3)), axis=0).astype(float)
+    cells = Cells(points[::2], 10)
+    held = cells.of(points)
+    assert np.bincount(held, minlength=cells.count).min() >= 10
+    low, high = np.full((2, cells.count, 3), np.nan)
+    for cell in range(cells.count):
+        low[cell], high[cell] = points[held == cell].min(axis=0), points[held == cell].max(axis=0)
+    cells.fit(low, high)
+    asked = np.vstack([points[::40], [[1e6, 0, 0], [0, 500, 400]]])
+    squared = np.array([np.sort(((points - x) ** 2).sum(axis=1))[4] for x in asked])
+    visited = cells.within(asked, squared)
+    for x, reach, found in zip(asked, squared, visited):
+        assert set(held[((points - x) ** 2).sum(axis=1) <= reach]) <= set(found)
+    assert np.mean([len(v) for v in visited]) < 0.1 * cells.count and len(visited[-2]) < 0.1 * cells.count
+
+
 def test_pca_matches_numpy(spark):
     rnd = np.random.default_rng(0)
     x = rnd.normal(size=(200, 4)) @ np.diag([3.0, 2.0, 1.0, 0.5])
