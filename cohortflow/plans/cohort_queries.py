@@ -50,8 +50,9 @@ def drop_returning_users(spark: SparkSession, root: str) -> DataFrame:
 def retention_labels(spark: SparkSession, root: str, n: int = 3, out_path: str | None = None) -> DataFrame:
     """Day-N labels of every cohort row, written as a table partitioned by cohort day."""
     out_path = out_path or work_dir(spark, "labels")
-    sinks.write_partitions(labels(tables(spark, root), n), out_path, "cohort_date")
-    return spark.read.parquet(out_path).select(*KEY, "y", "observed")
+    rows = labels(tables(spark, root), n)
+    sinks.write_partitions(rows, out_path, "cohort_date")
+    return sinks.read_written(rows, out_path, "cohort_date").select(*KEY, "y", "observed")
 
 
 def retention_label_upsert(spark: SparkSession, root: str, n: int = 3, table_path: str | None = None,
@@ -61,33 +62,26 @@ def retention_label_upsert(spark: SparkSession, root: str, n: int = 3, table_pat
     last, in one plan, then repeats the last run to show a rerun replaces."""
     t = tables(spark, root)
     table_path = table_path or work_dir(spark, "label_table")
-    events = t.app_events
-    bounds = events.agg(F.min("event_date"), F.max("event_date")).first()
-    if bounds[0] is None:
-        return spark.createDataFrame([], "user_id string, cohort_date date, y int")
-    first, last = bounds
-
     if run_days is None:
-        run_days = [first + dt.timedelta(days=n + i) for i in range((last - first).days - n + 1)]
-    upsert_labels(t, table_path, run_days, n)
+        first, last = t.app_events.agg(F.min("event_date"), F.max("event_date")).first()
+        run_days = [first + dt.timedelta(days=n + i) for i in range((last - first).days - n + 1)] if first else []
+    rows = upsert_labels(t, table_path, run_days, n)
     if run_days:
         upsert_labels(t, table_path, run_days[-1:], n)
-    return spark.read.parquet(table_path).select(*KEY, "y")
+    return sinks.read_written(rows, table_path, "cohort_date").select(*KEY, "y")
 
 
-def upsert_labels(t, table_path: str, run_days, n: int = 3) -> None:
+def upsert_labels(t, table_path: str, run_days, n: int = 3) -> DataFrame:
     """Label the cohort days ``D - N`` of the given run days and merge them into the
     table: each cohort day's partition is replaced whole, so reruns never duplicate and
-    a stopped run is resumed by running it again."""
-    if not run_days:
-        return
-
+    a stopped run is resumed by running it again.  Returns the rows merged."""
     days = [d - dt.timedelta(days=n) for d in run_days]
     cohorts = C.new_user_cohort(t.app_events.filter(F.col("event_date").isin(days)))
-    targets = t.app_events.filter(F.col("event_date").isin(list(run_days)))
+    targets = t.app_events.filter(F.col("event_date").isin(run_days))
     last = C.last_event_date(t.app_events)
     rows = C.retention_label(cohorts, targets, n, last).filter("observed").select(*KEY, "y")
     sinks.upsert_partitions(rows, table_path, "cohort_date")
+    return rows
 
 
 def daily_retention_rate(spark: SparkSession, root: str, n: int = 3) -> DataFrame:

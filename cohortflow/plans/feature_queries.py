@@ -130,14 +130,16 @@ def feature_table_daily_upsert(spark: SparkSession, root: str, days=None,
     table_path = table_path or work_dir(spark, "feature_upsert")
     if days is None:
         days = [r[0] for r in cohort_rows(t).select("cohort_date").distinct().orderBy("cohort_date").collect()]
-    upsert_feature_days(t, table_path, days)
+    rows = upsert_feature_days(t, table_path, days)
     if days:
         upsert_feature_days(t, table_path, days[-1:])
-    return spark.read.parquet(table_path)
+    return sinks.read_written(rows, table_path, "cohort_date")
 
 
-def upsert_feature_days(t, table_path: str, days) -> None:
-    kept = kept_rows(t).filter(F.col("cohort_date").isin(list(days)))
-    sinks.upsert_partitions(full_feature_rows(t, kept), table_path, "cohort_date")
+def upsert_feature_days(t, table_path: str, days) -> DataFrame:
+    """Replace the given days of the feature table; returns their rows."""
+    rows = full_feature_rows(t, kept_rows(t).filter(F.col("cohort_date").isin(list(days))))
+    sinks.upsert_partitions(rows, table_path, "cohort_date")
+    return rows
 
 

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+LINE_BREAKS = {"\n": "\\n", "\r": "\\r"}
+CSV_VALUES = {"encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "nullValue": "\\N", "escape": '"'}
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Replace the partitions of ``path`` present in ``df``; others stay untouched.  Rows are
     gathered by partition first, so that not every task writes a file for every partition."""
@@ -23,15 +27,27 @@ def read_written(df: DataFrame, path: str, partition_col: str | None = None) ->
 
 
 def write_cohort_lists(cohorts: DataFrame, path: str) -> None:
-    """One id list per cohort day: ``<path>/cohort_date=<day>/part-*`` text files."""
-    write_partitions(cohorts.select("user_id", "cohort_date"), path, "cohort_date", fmt="text")
+    """One id list per cohort day: ``<path>/cohort_date=<day>/part-*`` text files with an id on each line.  A
+    line break inside an id is written as ``\\n`` or ``\\r``, and a backslash as two."""
+    line = F.replace("user_id", F.lit("\\"), F.lit("\\\\"))
+    for sign, written in LINE_BREAKS.items():
+        line = F.replace(line, F.lit(sign), F.lit(written))
+    write_partitions(cohorts.select(line.alias("user_id"), "cohort_date"), path, "cohort_date", fmt="text")
 
 
 def read_cohort_lists(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("cohort_date", T.DateType())])
-    return (spark.read.schema(schema).text(path)
-            .select(F.col("value").alias("user_id"), "cohort_date"))
+    """The rows that ``write_cohort_lists`` wrote.  A folder without any day gives no rows."""
+    lines = spark.read.text(path)
+    if "cohort_date" not in lines.columns:
+        lines = lines.withColumn("cohort_date", F.lit(None))
+
+    def read(part):
+        for sign, written in LINE_BREAKS.items():
+            part = F.replace(part, F.lit(written), F.lit(sign))
+        return part
+
+    parts = F.transform(F.split("value", r"\\\\"), read)  # two backslashes stand for one
+    return lines.select(F.array_join(parts, "\\").alias("user_id"), F.col("cohort_date").cast("date"))
 
 
 def upsert_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -41,10 +57,10 @@ def upsert_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header; dates as yyyy-MM-dd, booleans as true/false."""
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+    """UTF-8 CSV with a header; dates as yyyy-MM-dd, booleans as true/false, missing values as ``\\N``.  Values
+    may hold line breaks, so a file is read by one task and its length is bounded."""
+    (df.write.mode("overwrite").options(**CSV_VALUES).option("emptyValue", '""').option("header", True).option("maxRecordsPerFile", 2_000_000)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,7 +71,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     has_index = bool(names) and (names[0] is None or names[0] in ("", "Unnamed: 0")) \
         and len(names) == len(schema.fields) + 1
     fields = ([T.StructField("_index", T.StringType())] if has_index else []) + list(schema.fields)
-    df = (spark.read.option("header", True).option("encoding", "UTF-8")
-          .option("dateFormat", "yyyy-MM-dd").option("enforceSchema", True)
+    df = (spark.read.options(**CSV_VALUES).option("emptyValue", "").option("header", True).option("multiLine", True).option("enforceSchema", True)
           .schema(T.StructType(fields)).csv(path))
     return df.drop("_index") if has_index else df

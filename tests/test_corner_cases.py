@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import cohorts, encoding, features, profiling
-from cohortflow.plans import feature_queries, model_queries
+from cohortflow.plans import cohort_queries, feature_queries, model_queries
 from cohortflow.plans.common import labels, tables
 from cohortflow.session import work_dir
 from cohortflow.sources import ingest, kpi_sheet, sinks
@@ -30,11 +30,37 @@ def test_an_id_with_a_line_break_is_quarantined_once_however_often_a_day_runs(sp
     assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["bad_distinct_id", "event_date_mismatch"]
 
 
-def test_csv_keeps_white_space(spark):
-    rows = spark.createDataFrame([(" a ",), ("b\t",), ("c,\"d\" ",)], "user_id string")
+IDS = [" a ", "b\t", "c,\"d\" ", "", "a\nb", "\r\nc\r", "\\n", "\\\\\n\\", "\"", "é\u2028"]
+
+
+def test_csv_returns_every_id_as_stored(spark):
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate([*IDS, None])], "user_id string, n int")
     path = work_dir(spark, "t_csv")
     sinks.write_csv(rows, path)
-    assert sorted(r[0] for r in sinks.read_csv(spark, path, rows.schema).collect()) == [" a ", "b\t", "c,\"d\" "]
+    assert [r[0] for r in sorted(sinks.read_csv(spark, path, rows.schema).collect(), key=lambda r: r.n)] == [*IDS, None]
+
+
+def test_cohort_lists_return_every_id_as_stored(spark):
+    path = work_dir(spark, "t_lists")
+    sinks.write_cohort_lists(spark.createDataFrame([(i, DAY) for i in IDS], "user_id string, cohort_date date"), path)
+    assert sorted(map(tuple, sinks.read_cohort_lists(spark, path).collect())) == sorted((i, DAY) for i in IDS)
+
+
+def write_tables(spark, events):
+    """All tables, empty but for the event log."""
+    root = work_dir(spark, "t_tables")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(events if name == "app_events" else [], schema).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("days", [0, 2])
+def test_jobs_that_write_tables_run_on_an_empty_and_a_short_log(spark, days):
+    root = write_tables(spark, [event(day=DAY + dt.timedelta(i))[:4] + ("firstLogin",) + event()[5:] for i in range(days)])
+    assert cohort_queries.daily_new_user_cohorts(spark, root).count() == days
+    assert [r.observed for r in cohort_queries.retention_labels(spark, root).collect()] == [False] * days
+    assert cohort_queries.retention_label_upsert(spark, root).count() == 0
+    assert feature_queries.feature_table_daily_upsert(spark, root).count() == 0
 
 
 def test_a_column_without_values_has_a_profile_row(spark):
