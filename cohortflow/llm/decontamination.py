@@ -124,9 +124,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, question: str = "text"
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without those that hold an item.  Rows without a ``doc_id`` stay."""
-    found = find_contamination(docs, items, **options).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that hold an item.  Each row is judged alone, whatever its ``doc_id``."""
+    row = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(row.alias("doc_id"), "text"), items, **options).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(found, row == F.col("_row"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,10 @@ from cohortflow.streaming.source import overwrite_batch
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each task's state reserves megabytes of disk
+}
 KIND = "part string, fails int, good boolean, toxic boolean"
 
 # What the job returns, as a DuckDB statement over the tables documents and labels.
@@ -136,13 +139,14 @@ def start_failure_counts(docs: DataFrame, labels: DataFrame, counts_path: str, c
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n")), counts_path, batch_id)
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)  # a started stream keeps the settings it began with
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
     try:
+        for k, v in STATE_SETTINGS.items():
+            spark.conf.set(k, v)
         return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(setting, before)
+    finally:  # a started stream keeps the settings it began with
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def filter_orders(counts: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ dropped from all others.  Short lines recur by chance, so they must be in a cert
 documents, and those without letters or digits stay.  Consecutive short lines that together have
 ``STRETCH`` words are judged like a long line.
 
-A document that loses nearly all of its text this way is a copy and is dropped whole.  Missing texts
-stay missing, and blank lines stay.  Rows equal in ``doc_id`` and text count as one document; rows
+A document loses only its recurring lines.  It is dropped whole if all that is left are short lines that other
+documents have as well, or nothing.  Missing texts stay missing, and blank lines stay.  Rows equal in ``doc_id`` and text count as one document; rows
 without a ``doc_id`` are left as they are.
 """
 
@@ -35,8 +35,8 @@ VARIABLE = re.compile(r"\S*\d\S*")
 SHORT, STRETCH = 8, 16
 LEAST_FIXED = 4
 OPEN = zlib.crc32(b"<*>") - (1 << 31)
-BLANK = -1  # in place of a size
-UNIT = "line int, sizes array<int>, short boolean, key long, ends array<long>, words array<int>"
+TELLING = r"[\p{L}\p{N}]"
+UNIT = "line int, count int, short boolean, key long, ends array<long>, words array<int>"
 
 
 def _hash(data: bytes | str, seed: int = 0) -> int:
@@ -50,13 +50,13 @@ def most_open(words: int) -> int:
 
 
 def line_units(text: str) -> Iterator[tuple]:
-    """What can recur in ``text``, as ``UNIT``: its lines, and stretches of short lines.  ``ends`` are hashes
+    """What can recur in ``text``, as ``UNIT``: its lines, and stretches of ``count`` short ones.  ``ends`` are hashes
     of a line's first and last words, and ``words`` those of all words; lines without fields have none."""
-    run: deque[tuple[int, int, str]] = deque()  # the last short lines: size, words with letters or digits, and text
+    run: deque[tuple[int, str]] = deque()  # the last short lines: words with letters or digits, and text
     total = 0
 
     def stretch():
-        return n + 1 - len(run), [size for size, _, _ in run], False, _hash("\n".join(t for _, _, t in run if t), 1), None, None
+        return n + 1 - len(run), len(run), False, _hash("\n".join(t for _, t in run if t), 1), None, None
 
     for n, line in enumerate(text.split("\n")):
         words = line.split()
@@ -66,33 +66,33 @@ def line_units(text: str) -> Iterator[tuple]:
         else:
             telling = sum(any(map(str.isalnum, w)) for w in words)
             if run or telling:
-                run.append((len(line) if words else BLANK, telling, " ".join(words)))
+                run.append((telling, " ".join(words)))
                 total += telling
             if not telling:
                 continue
-            while total - run[0][1] >= STRETCH or not run[0][1]:
-                if run[0][1]:
+            while total - run[0][0] >= STRETCH or not run[0][0]:
+                if run[0][0]:
                     yield stretch()
-                total -= run.popleft()[1]
+                total -= run.popleft()[0]
             if total >= STRETCH:
                 yield stretch()
         plain = " ".join(words)
         masked = VARIABLE.sub("<*>", plain) if any(map(str.isdigit, plain)) else plain
         short = len(words) < SHORT
         if masked != plain and masked.split(" ").count("<*>") > most_open(len(words)):
-            yield n, [len(line)], short, _hash(plain, 2), None, None
+            yield n, 1, short, _hash(plain, 2), None, None
         elif not most_open(len(words)):
-            yield n, [len(line)], short, _hash(masked), None, None
+            yield n, 1, short, _hash(masked), None, None
         else:
             hashes = [zlib.crc32(w) - (1 << 31) for w in masked.encode("utf-8", "replace").split(b" ")]
             edge = 2 if short else 3
             ends = [_hash(np.array([len(words), *part], np.int64).tobytes(), seed) for seed, part in enumerate((hashes[:edge], hashes[-edge:]))]
-            yield n, [len(line)], short, _hash(masked), ends, hashes
+            yield n, 1, short, _hash(masked), ends, hashes
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash`` and the fields of ``UNIT`` for all that can recur."""
-    schema = pa.schema([("line", pa.int32()), ("sizes", pa.list_(pa.int32())), ("short", pa.bool_()), ("key", pa.int64()),
+    schema = pa.schema([("line", pa.int32()), ("count", pa.int32()), ("short", pa.bool_()), ("key", pa.int64()),
                         ("ends", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
 
     def parse(batches):
@@ -183,39 +183,45 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, least: int = 2, least_short: int = 10, share_short: float = 0.005) -> DataFrame:
-    """``doc_id, text_hash, lines, size``: for each document the numbers of its lines to drop, and their
-    characters.  A template recurs from ``least`` documents on, a short line from ``least_short`` that are
+    """``doc_id, text_hash, lines, known``: for each document the numbers of its lines to drop, and of all lines that
+    an earlier document has.  A template recurs from ``least`` documents on, a short line from ``least_short`` that are
     also ``share_short`` of all."""
     lines = saved(parse_lines(docs), "lines")
     fields = saved(line_templates(lines), "fields")
-    units = lines.select("doc_id", "text_hash", "line", "sizes", "short", "key")
+    units = lines.select("doc_id", "text_hash", "line", "count", "short", "key")
     known = look_up(units, fields, "key", "n", lines.count(), "line").drop("n")
     paths = saved(known.withColumn("key", F.explode(F.concat(F.array("key"), F.coalesce("templates", F.array().cast("array<long>"))))).drop("templates"), "paths")
     enough = max(least_short, share_short * docs.select("doc_id").distinct().count())
     templates = paths.groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.max("short").alias("short")).groupBy("key").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("documents"), F.sum("n").alias("n"), F.max("short").alias("short"))
-    templates = saved(templates.where("documents > 1").where(F.col("documents") >= F.when(F.col("short"), enough).otherwise(least)), "templates")
+    templates = templates.where("documents > 1").withColumn("recurs", F.col("documents") >= F.when(F.col("short"), enough).otherwise(least))
+    templates = saved(templates.select("key", "first", "n", "recurs"), "templates")
     total = templates.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    found = look_up(paths, templates.select("key", "first", "n"), "key", "n", total, "line").where("first < doc_id")
-    found = found.select("doc_id", "text_hash", "line", F.posexplode("sizes").alias("after", "size")).where(F.col("size") != BLANK)
-    found = found.groupBy("doc_id", "text_hash", (F.col("line") + F.col("after")).alias("line")).agg(F.first("size").alias("size"))
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("lines"), F.sum("size").alias("size"))
-
-
-def drop_recurring_lines(docs: DataFrame, copy: float = 0.8, **options) -> DataFrame:
-    """``docs`` without recurring lines, and without documents of which at least ``copy`` would go.  A
-    column ``n_chars`` is brought up to date."""
-    drops = recurring_lines(docs, **options).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"), F.col("size").alias("_size"))
-    known = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    rows = known.join(drops, (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    rows = rows.where(F.col("_lines").isNull() | (F.col("_size") < copy * F.length("text")))
-    left = once(F.split("text", "\n"), lambda lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines"), lambda i: lines[i]), "\n"))
-    rows = rows.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left))
+    found = look_up(paths, templates, "key", "n", total, "line").where("first < doc_id")
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("line", "count", "recurs")).alias("spans"))
+    numbers = lambda spans: F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s.line, s.line + s["count"] - 1))))
+    return spans.select("doc_id", "text_hash", numbers(F.filter("spans", lambda s: s.recurs)).alias("lines"), numbers(F.col("spans")).alias("known")).where(F.size("lines") > 0)
+
+
+def drop_recurring_lines(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without recurring lines, and without documents that hold nothing else of their own.  A column
+    ``n_chars`` is brought up to date."""
+    text = F.coalesce(docs["text"], F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), docs["doc_id"].alias("id"), F.xxhash64(text).alias("hash"))
+    drops = recurring_lines(docs, **options)
+    rows = rows.join(drops, (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left").select("doc", "lines", "known")
+
+    def others(lines, numbers):
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+
+    lines = F.split("doc.text", "\n")
+    own = once(lines, lambda x: F.exists(others(x, F.col("known")), lambda i: x[i].rlike(TELLING)))
+    rows = rows.where(F.col("lines").isNull() | own)
+    left = once(lines, lambda x: F.array_join(F.transform(others(x, F.filter("lines", lambda i: F.trim(x[i]) != "")), lambda i: x[i]), "\n"))
+    changed = {"text": F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(left)}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        changed["n_chars"] = F.when(F.col("lines").isNull(), F.col("doc.n_chars")).otherwise(F.length(left)).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:

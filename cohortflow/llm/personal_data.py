@@ -59,15 +59,15 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
-    """Array of ``(start, end, rank, kind, value)`` for the valid matches of ``kind`` in ``text``."""
+    """Array of ``(start, rank, end, kind, value)`` for the valid matches of ``kind`` in ``text``."""
     found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     between = F.split(text, PATTERNS[kind], -1)
-    span = "struct<start:int,end:int,rank:int,kind:string,value:string>"
+    span = "struct<start:int,rank:int,end:int,kind:string,value:string>"
     none = F.array().cast(f"array<{span}>")
 
     def place(pair, before):
         start = before + F.length(pair.gap)
-        return F.struct(start.alias("start"), (start + F.length(pair.value)).alias("end"), F.lit(KINDS.index(kind)).alias("rank"),
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(pair.value)).alias("end"),
                         F.lit(kind).alias("kind"), pair.value.alias("value")).cast(span)
 
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
@@ -109,15 +109,15 @@ def _places(text: Column, words: Column, base: Column) -> Column:
 
     def place(run, before):
         start = before + run.gap
-        return F.struct(start.alias("start"), (start + F.length(run.word)).alias("end"), F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.lower(run.word).alias("word"))
+        return F.struct(start.alias("start"), F.lit(len(KINDS)).alias("rank"), (start + F.length(run.word)).alias("end"), F.lit("term").alias("kind"), F.lower(run.word).alias("word"))
 
     placed = once(runs, lambda r: F.zip_with(r, running_totals(F.transform(r, lambda x: x.gap + F.length(x.word))), place))
     free = F.filter(F.filter(placed, lambda w: F.array_contains(words, w.word)), lambda w: ~F.exists(base, lambda s: (s.start < w.end) & (w.start < s.end)))
-    return F.transform(free, lambda w: F.struct(w.start.alias("start"), w.end.alias("end"), w["rank"].alias("rank"), w.kind.alias("kind")))
+    return F.transform(free, lambda w: F.struct(w.start.alias("start"), w["rank"].alias("rank"), w.end.alias("end"), w.kind.alias("kind")))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3) -> DataFrame:
-    """``doc_id, base, revealing`` for each document: arrays of ``(start, end, rank, kind)``, the second
+    """``doc_id, base, revealing`` for each document: arrays of ``(start, rank, end, kind)`` in this order, the second
     with the words (kind ``term``) that give a protected value away, wherever they stand.  A word needs ``least``
     different contexts with the value."""
     rows = texts(docs)
@@ -145,7 +145,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, least: int = 3)
     holders = words.join(tells, "word").groupBy("text_hash").agg(F.collect_set("word").alias("words"))
     holding = rows.select("row", "text", "base").join(holders, F.col("row.text_hash") == F.col("text_hash"))
     revealing = holding.select("row", _places(F.col("text"), F.col("words"), F.col("base")).alias("revealing")).dropDuplicates(["row"])
-    plain = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.rank.alias("rank"), s.kind.alias("kind")))
+    plain = F.transform("base", lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.end.alias("end"), s.kind.alias("kind")))
     out = found.select("doc_id", "row", plain.alias("base")).join(revealing.withColumnRenamed("row", "_row"), F.col("row").eqNullSafe(F.col("_row")), "left")
     return out.select("doc_id", F.col("row.text_hash").alias("text_hash"), "base", F.coalesce("revealing", F.array().cast(out.schema["base"].dataType)).alias("revealing"))
 

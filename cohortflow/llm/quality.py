@@ -96,8 +96,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, m
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
-    """``docs`` without those judged poor.  Rows without a ``doc_id`` stay."""
-    poor = classify_quality(docs, labels, host, path).where("NOT good").select("doc_id")
+    """``docs`` without those judged poor.  Rows without a ``doc_id`` stay, and where rows share one, all stay
+    unless all are poor."""
+    poor = classify_quality(docs, labels, host, path).groupBy("doc_id").agg(F.bool_or("good").alias("good")).where("NOT good")
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 

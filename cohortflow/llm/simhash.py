@@ -166,9 +166,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` without the near-duplicates: of each group the smallest ``doc_id`` stays.  Rows without
-    a ``doc_id`` stay."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    a ``doc_id`` stay, and where rows share one, all stay unless all are near-duplicates."""
+    groups = near_duplicate_groups(docs, shingle, distance).groupBy("doc_id")
+    copies = groups.agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

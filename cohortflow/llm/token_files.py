@@ -46,9 +46,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_text: str, spaces:
                      pa.ListArray.from_arrays(pa.array(bounds.astype("int32")), pa.array(ids))],
                     ["doc_id", "n_tokens", "ids"])
 
-    rows = texts(docs).withColumn("tie", F.xxhash64("text"))
-    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    rows.select("doc_id", "text").mapInArrow(encode, SCHEMA).write.options(**LAYOUT).parquet(path)
+    rows = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows.mapInArrow(encode, SCHEMA).write.options(**LAYOUT).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -61,9 +60,11 @@ def read_tokens(spark: SparkSession, path: str, first: int | None = None, last:
 
 def with_starts(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids before a row, to rows that carry ``file``, ``place`` (in the
-    file) and ``n_tokens``.  Only one total for each file, from ``lengths``, is summed across files."""
+    file) and ``n_tokens``.  Only one total for each file, from ``lengths``, is summed across files.  Files follow
+    each other by the number in their name, which may have any number of digits."""
     files = lengths.groupBy("file").agg(F.sum("n_tokens").alias("_all"))
-    files = files.select(F.col("file").alias("_file"), (F.sum("_all").over(Window.orderBy("file")) - F.col("_all")).alias("_before"))
+    order = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).cast("long"), "file")
+    files = files.select(F.col("file").alias("_file"), (F.sum("_all").over(order) - F.col("_all")).alias("_before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")
     return (rows.withColumn("_inside", inside).join(files, F.col("file") == F.col("_file"))
             .withColumn("start", F.col("_before") + F.col("_inside")).drop("_file", "_before", "_inside"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, repeat
 
 import numpy as np
 
@@ -104,13 +104,25 @@ class WordEncoder:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))])
 
+    def _codes(self, words: list[str]) -> np.ndarray:
+        """The place of each word in the index; new words are learned."""
+        index = self.index
+        code = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(code < 0).tolist()
+        if new:
+            self._learn({words[i] for i in new})
+            if self.index is not index:  # others were forgotten
+                self._learn(set(words))
+                return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            code[new] = [index[words[i]] for i in new]
+        return code
+
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, each text followed by id ``end``, and where each text
         begins (one more bound than texts)."""
         words = [self.cut(t) for t in texts]
-        self._learn(set().union(*words))
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        code = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+        code = self._codes(list(chain.from_iterable(words)))
         size = self.sizes[code]
         before = np.concatenate([[0], np.cumsum(size)])
         bounds = before[np.concatenate([[0], np.cumsum(counts)])]

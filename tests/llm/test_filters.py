@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from cohortflow.llm import decontamination, line_templates, quality, toxicity
+from cohortflow.llm import decontamination, line_templates, quality, simhash, toxicity
 from cohortflow.llm.common import read
 from cohortflow.llm.labelled import fit_logistic
 
@@ -111,6 +111,28 @@ def kept(docs, rows, **options):
     return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs(rows), **options).collect()}
 
 
+def test_a_mostly_copied_document_keeps_its_own_text(docs):
+    shared = "\n".join([*(prose(100 + i, 12) for i in range(9)), "a short line"])
+    got = kept(docs, [(1, shared), (2, f"{shared}\n{prose(7, 10)}"), (3, f"{shared}\nmy own\n* * *"), (4, f"{shared}\n\n* * *"), (4, prose(8))])
+    assert got == {1: shared, 2: f"a short line\n{prose(7, 10)}", 3: "a short line\nmy own\n* * *", 4: prose(8)}
+
+
+def test_a_repeated_id_does_not_lose_unique_text(spark, docs):
+    rows = [(3, prose(1)), (7, prose(1)), (7, prose(2)), (8, prose(1)), (9, f"{prose(3)} {prose(500)}"), (9, prose(4))]
+    left = {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs(rows)).collect()}
+    assert {t for _, t in left} == {t for _, t in rows} and (8, prose(1)) not in left
+    items = spark.createDataFrame([(1, prose(500))], "item_id long, text string")
+    assert {(r.doc_id, r.text) for r in decontamination.drop_contaminated(docs(rows), items).collect()} == {*rows} - {rows[4]}
+
+
+def test_columns_may_have_any_names(docs):
+    rows = docs([(i, f"{prose(1)}\n{prose(i)}") for i in range(2, 5)])
+    for name in ("_lines", "_id", "_hash", "lines", "known", "doc", "text_hash", "hash", "id"):
+        named = rows.withColumnRenamed("digest", name)
+        assert line_templates.drop_recurring_lines(named).where(f"`{name}` = 'x'").count() == 3
+        assert decontamination.drop_contaminated(named, rows.select(rows.doc_id.alias("item_id"), "text").limit(0)).columns == named.columns
+
+
 def test_rows_of_numbers_are_compared_with_their_values(docs):
     rng = random.Random(4)
     tables = [(i, "\n".join(" ".join(str(rng.randint(0, 10 ** 6)) for _ in range(9)) for _ in range(5))) for i in range(6)]

@@ -28,12 +28,13 @@ def plain_spans(text):
             digits = re.sub("[^0-9]", "", m[0])
             if {"email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in m[0].split(".")),
                     "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]:
-                out.append((m.start(), m.end(), rank, kind))
+                out.append((m.start(), rank, m.end(), kind))
     return sorted(out)
 
 
 CASES = ["a@b.com_x@y.org, é😀 me.you+z@mail-1.co.uk.", "1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.255 9.9.9", "4111 1111 1111 1111 and 4111-1111-1111-1112",
-         "+49 (30) 123-456-78. +1 2 +999999999999999999", "@@a@b a@b. a@b.c", "5500 0000 0000 0004 1", "1" * 30_000, "a" * 30_000 + "@", "1." * 9_000, "", "+1234567890 4111111111111111 10.0.0.1"]
+         "+49 (30) 123-456-78. +1 2 +999999999999999999", "@@a@b a@b. a@b.c", "5500 0000 0000 0004 1", "1" * 30_000, "a" * 30_000 + "@", "1." * 9_000, "", "+1234567890 4111111111111111 10.0.0.1",
+         "1.2.3.4@mail.com 4111111111111111@qq.com"]
 
 
 def spans(spark, texts):
@@ -71,7 +72,7 @@ def test_a_long_text_with_many_values(spark):
     for r in rows.join(found.select("doc_id", "base", "revealing"), "doc_id").withColumn("clean", pd_.sanitise(F.col("text"), F.col("base"))).collect():
         assert [tuple(s) for s in r.base] == plain_spans(r.text)
         out, at = "", 0
-        for start, end, _, kind in plain_spans(r.text):
+        for start, _, end, kind in plain_spans(r.text):
             if start >= at:
                 out, at = f"{out}{r.text[at:start]}[{kind.upper()}]", end
         assert r.clean == out + r.text[at:]

@@ -88,6 +88,12 @@ def test_plan_is_close_to_the_lower_bound_and_repeats_patterns():
     assert packing.fit_repeats(packing.enumerate_patterns(counts, 40_000), counts).sum() > used / 4
 
 
+def test_files_follow_each_other_by_number(spark):
+    rows = [(1, "part-99999-x.parquet", 0, 5), (2, "part-99999-x.parquet", 1, 7), (3, "part-100000-x.parquet", 0, 2), (4, "part-100001-x.parquet", 0, 1)]
+    rows = spark.createDataFrame(rows, "doc_id long, file string, place long, n_tokens long")
+    assert {r.doc_id: r.start for r in token_files.with_starts(rows, rows.select("file", "n_tokens")).collect()} == {1: 0, 2: 5, 3: 12, 4: 14}
+
+
 def test_empty_table(spark, docs, tokenizer_dir, tmp_path):
     assert packing.pack_documents(docs([]), 64, tokenizer_dir).count() == 0
     path = str(tmp_path / "none")
