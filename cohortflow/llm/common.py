@@ -28,7 +28,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     of an executor and is computed once however often it is read."""
     path = f"{work_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.saved_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``saved`` wrote for ``tables``, once all that was made from them is saved itself."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.saved_at)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, total: int, spread: str) -> DataFrame:

@@ -17,14 +17,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import permutations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from cohortflow.llm.common import once, read
+from cohortflow.llm.common import blocks, read
 from cohortflow.session import work_dir
 from cohortflow.streaming.source import overwrite_batch
 
@@ -34,6 +35,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each task's state reserves megabytes of disk
 }
+CAPITALS, SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 KIND = "part string, fails int, good boolean, toxic boolean"
 
 # What the job returns, as a DuckDB statement over the tables documents and labels.
@@ -70,13 +72,22 @@ FROM seen GROUP BY ALL
 """
 
 
-def text_failures(text: Column) -> Column:
+def text_failures(text: str) -> int:
     """Which of the first four filters ``text`` fails, as bits: under 200 words, under half of them distinct,
     over 3 % capital letters, or a sign that prose has no use for."""
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    few = once(words, lambda w: F.when(F.size(w) < 200, 1).otherwise(0) + F.when(2 * F.size(F.array_distinct(w)) < F.size(w), 2).otherwise(0))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    return few + F.when(100 * capitals > 3 * F.length(text), 4).otherwise(0) + F.when(text.rlike("[#$%&*|]"), 8).otherwise(0)
+    data = text.encode("utf-8", "replace")
+    words = data.split()  # at ASCII white space only
+    return ((len(words) < 200) + 2 * (2 * len(set(words)) < len(words)) + 4 * (100 * (len(data) - len(data.translate(None, CAPITALS))) > 3 * len(text))
+            + 8 * (len(data.translate(None, SIGNS)) < len(data)))
+
+
+def _judge(batches):
+    """Replace each text by its digest and the filters it fails."""
+    for batch in batches:
+        for part, values in blocks(batch):
+            digests = pa.array([sha256(t.encode("utf-8", "replace")).digest() for t in values], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("part"), digests, pa.array(map(text_failures, values), pa.int32())],
+                                             ["doc_id", "part", "text", "fails"])
 
 
 def _count_copies(batches):
@@ -127,13 +138,12 @@ def start_failure_counts(docs: DataFrame, labels: DataFrame, counts_path: str, c
     micro-batch writes by how much the counters change."""
     spark = docs.sparkSession
     marks = labels.groupBy(labels["doc_id"].alias("_labelled")).agg(F.max(F.col("quality") == 1).alias("_good"), F.max(F.col("toxic") == 1).alias("_toxic"))
-    text = F.coalesce(docs["text"], F.lit(""))
-    rows = docs.select(docs["doc_id"], F.coalesce(docs[part], F.lit("")).alias("part"), text_failures(text).cast("int").alias("fails"),
-                       F.concat(F.when(docs["doc_id"].isNull(), "no id ").otherwise(""), F.sha2(text, 256)).alias("text"))
-    rows = rows.join(marks, F.col("doc_id") == F.col("_labelled"), "left").select(
-        "text", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "part", "fails",
-        F.coalesce("_good", F.lit(False)).alias("good"), F.coalesce("_toxic", F.lit(False)).alias("toxic"))
-    rows = rows.mapInArrow(_count_copies, f"text string, {KIND}, least long, n_least long, n long")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs[part], F.lit("")).alias("part"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    rows = rows.mapInArrow(_judge, "doc_id long, part string, text binary, fails int").join(marks, F.col("doc_id") == F.col("_labelled"), "left")
+    rows = rows.select(
+        F.when(F.col("doc_id").isNull(), F.concat("text", F.lit(b"no id"))).otherwise(F.col("text")).alias("text"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        "part", "fails", F.coalesce("_good", F.lit(False)).alias("good"), F.coalesce("_toxic", F.lit(False)).alias("toxic"))
+    rows = rows.mapInArrow(_count_copies, f"text binary, {KIND}, least long, n_least long, n long")
     changes = rows.groupBy("text").transformWithState(CopiesOfText(), f"{KIND}, n long", "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:

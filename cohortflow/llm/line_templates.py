@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import blocks, look_up, once, read, saved, texts
+from cohortflow.llm.common import blocks, discard, look_up, once, read, saved, texts
 
 VARIABLE = re.compile(r"\S*\d\S*")
 SHORT, STRETCH = 8, 16
@@ -179,7 +179,10 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(keys, pa.list_(pa.int64()))], ["key", "n", "templates"])
 
         found = found.unionByName(counted.mapInArrow(leave_open, result))
-    return found.where(F.size("templates") > 0).groupBy("key", "n").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates"))
+    found = found.where(F.size("templates") > 0).groupBy("key", "n").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates"))
+    found = saved(found, "fields")
+    discard(members)
+    return found
 
 
 def recurring_lines(docs: DataFrame, least: int = 2, least_short: int = 10, share_short: float = 0.005) -> DataFrame:
@@ -187,10 +190,11 @@ def recurring_lines(docs: DataFrame, least: int = 2, least_short: int = 10, shar
     an earlier document has.  A template recurs from ``least`` documents on, a short line from ``least_short`` that are
     also ``share_short`` of all."""
     lines = saved(parse_lines(docs), "lines")
-    fields = saved(line_templates(lines), "fields")
+    fields = line_templates(lines)
     units = lines.select("doc_id", "text_hash", "line", "count", "short", "key")
     known = look_up(units, fields, "key", "n", lines.count(), "line").drop("n")
     paths = saved(known.withColumn("key", F.explode(F.concat(F.array("key"), F.coalesce("templates", F.array().cast("array<long>"))))).drop("templates"), "paths")
+    discard(lines, fields)
     enough = max(least_short, share_short * docs.select("doc_id").distinct().count())
     templates = paths.groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.max("short").alias("short")).groupBy("key").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("documents"), F.sum("n").alias("n"), F.max("short").alias("short"))

@@ -74,7 +74,11 @@ class WordEncoder:
         for i, word in enumerate(words):
             run = word.rstrip(_MARKS)
             if _PLAIN_WORD.fullmatch(run):
-                found = [t.id for t in tokenize(run.translate(self.letters))]
+                known = self.index.get(run) if len(run) < len(word) else None
+                if known is None:
+                    found = [t.id for t in tokenize(run.translate(self.letters))]
+                else:
+                    found = self.pool[self.starts[known]:self.starts[known] + self.sizes[known]].tolist()
                 if len(run) < len(word):
                     end = word[len(run):]
                     if end not in self.ends:
