@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,26 @@ def with_arrival_watermark(df: DataFrame, delay: str = LANDING_DELAY) -> DataFra
     return df.withColumn("_arrived", ntz_as_instant("receive_time")).withWatermark("_arrived", delay)
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each task's state reserves megabytes of disk
+}
+
+
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Streams started inside keep their state on disk, as ``transformWithState`` needs it.  A started stream
+    keeps the settings that it began with, so the session gets its own back."""
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    try:
+        for k, v in STATE_SETTINGS.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def run_to_end(*queries) -> None:
     """Process everything available, then stop (batch-like runs and tests)."""
     for q in queries:

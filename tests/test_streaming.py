@@ -2,6 +2,7 @@
 an exact repeat, a bad row, a device whose clock is years ahead and a restart from the checkpoint."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -73,8 +74,28 @@ def test_stream_campaign_views_per_hour(spark):
 
 def test_stream_labels_equal_batch_labels(spark):
     w = replay(spark, "t_stream_labels",
-               lambda s, w: (LB.start_streaming_labels(s, f"{w}/log", f"{w}/l", f"{w}/c"),))
+               lambda s, w: (LB.start_streaming_labels(s, f"{w}/l", f"{w}/c"),))
     got = sorted(tuple(r) for r in LB.read_streaming_labels(spark, f"{w}/l").collect())
     events = batch(spark).filter(F.col("distinct_id") != "not-an-id")
     want = sorted(tuple(r) for r in C.retention_label(C.new_user_cohort(events), events, 3).collect())
     assert got == want and [r[2] for r in got] == [1, 0, 1]
+
+
+def test_labels_of_a_long_log_with_late_rows(spark):
+    rng, work = random.Random(3), work_dir(spark, "t_stream_late")
+    rows = []
+    for user in range(30):
+        for day in sorted(rng.sample(range(1, 29), 9)):
+            late = rng.choice([0, 0, 0, 20, 70])
+            rows += [ev(f"{user:024x}", day, rng.randrange(24), rng.choice(["firstLogin", "share", "share"]), late)] * rng.choice([1, 2])
+    slices = [[r for r in rows if (r[3] - dt.datetime(2024, 1, 1)).days // 8 == i] for i in range(4)]
+    for i, part in enumerate(slices):
+        spark.createDataFrame(part, SCHEMAS["app_events"]).coalesce(1).write.parquet(f"{work}/landing/s{i}")
+        if i % 2:
+            run_to_end(LB.start_streaming_labels(event_stream(spark, f"{work}/landing/*"), f"{work}/labels", f"{work}/checkpoint"))
+            events = spark.createDataFrame(sum(slices[:i + 1], []), SCHEMAS["app_events"])
+            want = C.retention_label(C.new_user_cohort(events), events, 3)
+            assert sorted(map(tuple, LB.read_streaming_labels(spark, f"{work}/labels").collect())) == sorted(map(tuple, want.collect()))
+    state = spark.read.format("statestore").option("stateVarName", "days").load(f"{work}/checkpoint")
+    kept = [day.day for row in state.select("value.days").collect() for day in row.days]
+    assert kept and min(kept) > dt.date(2024, 1, 15)  # timers removed what is settled
