@@ -10,13 +10,16 @@ from cohortflow.operators import cleaning as K
 from cohortflow.operators import features as FT
 from cohortflow.operators import impute as I
 from cohortflow.operators import paths as P
+from cohortflow.operators.trim_limits import rolling_limits, summarize_days
 from cohortflow.plans.common import (COUNT_COLUMNS, DEMAND, cohort_rows, feature_rows, kept_rows,
                                      tables, tokens)
-from cohortflow.session import materialize
+from cohortflow.session import materialize, work_dir
+from cohortflow.sources import sinks
 from cohortflow.sources.kpi_sheet import kpi_sheet_clean as _kpi_clean
 
 TRIM_STEPS = [("SignIn", 0.999), ("unsub", 0.999), ("sub", 0.999), ("purchase", 0.999), ("share", 0.999),
               ("favorite", 0.999), ("read", 0.99)]
+TRIM_SHARES = dict(TRIM_STEPS)
 PATH_COLUMNS = list(P.PATHS)
 
 
@@ -53,6 +56,15 @@ def approx_percentile_trim(spark: SparkSession, root: str) -> DataFrame:
     return K.percentile_trim(rows, TRIM_STEPS, exact=False)[0]
 
 
+def rolling_trim_limits(spark: SparkSession, root: str, days: int = 29, summary_path: str | None = None) -> DataFrame:
+    """The outlier limits of the first-day counts for each day, over the 29 days that end there.  Each day's summary is
+    stored, and a rerun replaces it; the limits come from the summaries alone."""
+    summary_path = summary_path or work_dir(spark, "trim_summaries")
+    summaries = summarize_days(trim_input(tables(spark, root)), list(TRIM_SHARES))
+    sinks.write_partitions(summaries, summary_path, "cohort_date")
+    return rolling_limits(sinks.read_written(summaries, summary_path, "cohort_date"), TRIM_SHARES, days)
+
+
 def threshold_filter(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return K.threshold_filter(FT.demand_counts(cohort_rows(t), t.app_events))

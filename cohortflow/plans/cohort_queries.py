@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import KEY
 from cohortflow.operators import cohorts as C
+from cohortflow.operators import user_days
 from cohortflow.plans.common import cohort_rows, kept_rows, labels, tables
 from cohortflow.session import work_dir
 from cohortflow.sources import cohort_files, sinks
@@ -130,3 +131,11 @@ def retention_by_first_action(spark: SparkSession, root: str, n: int = 3) -> Dat
     out = (joined.groupBy(F.coalesce(F.col("_first.event"), F.lit("none")).alias("first_action"))
            .agg(F.count(F.lit(1)).alias("new_users"), F.count_if(F.col("y") == 1).alias("retained")))
     return out.withColumn("rate", F.col("retained") / F.col("new_users"))
+
+
+def labelled_demand_counts(spark: SparkSession, root: str, n: int = 3, table: str | None = None, path: str | None = None) -> DataFrame:
+    """First-day demand counts and day-N labels of every cohort row, from a table with one row for each user and day
+    that is bucketed by user, so that reading it needs no shuffle."""
+    path = path or work_dir(spark, "user_days")
+    table = table or f"user_days_{path.rsplit('/', 1)[-1]}"
+    return user_days.labelled_demand(user_days.write_user_days(tables(spark, root).app_events, table, f"{path}/table"), n)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortflow import KEY
 from cohortflow.operators import cohorts, encoding, features, profiling
 from cohortflow.plans import cohort_queries, feature_queries, model_queries
 from cohortflow.plans.common import labels, tables
@@ -109,3 +110,14 @@ def test_training_labels_do_not_depend_on_the_days_to_be_scored(spark, sf0001):
 
     now, then = (sorted(map(tuple, labels(x, 3, kept).collect())) for x in (t, Earlier(spark, sf0001)))
     assert now == then and all(r[3] for r in now)
+
+
+def test_user_days_are_read_without_a_shuffle(spark):
+    root = write_tables(spark, [event(f"{u:024x}", day=DAY + dt.timedelta(u * i % 9))[:4] + (["firstLogin", "share"][i % 2],) + event()[5:] for u in range(50) for i in range(8)])
+    for threshold in ("-1", "10m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        rows = cohort_queries.labelled_demand_counts(spark, root)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan and "Bucketed: true" in plan
+    assert rows.select(*KEY, "y", "observed").exceptAll(cohort_queries.retention_labels(spark, root)).isEmpty()
+    assert rows.count() == cohort_queries.retention_labels(spark, root).count() > 50
