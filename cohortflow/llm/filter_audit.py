@@ -27,14 +27,10 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from cohortflow.llm.common import blocks, read
 from cohortflow.session import work_dir
-from cohortflow.streaming.source import overwrite_batch
+from cohortflow.streaming.source import keyed_state, overwrite_batch
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each task's state reserves megabytes of disk
-}
 CAPITALS, SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 KIND = "part string, fails int, good boolean, toxic boolean"
 
@@ -136,7 +132,6 @@ class CopiesOfText(StatefulProcessor):
 def start_failure_counts(docs: DataFrame, labels: DataFrame, counts_path: str, checkpoint: str, part: str = "lang"):
     """Count the documents of the stream ``docs`` by the filters they fail until all its files are read.  Each
     micro-batch writes by how much the counters change."""
-    spark = docs.sparkSession
     marks = labels.groupBy(labels["doc_id"].alias("_labelled")).agg(F.max(F.col("quality") == 1).alias("_good"), F.max(F.col("toxic") == 1).alias("_toxic"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs[part], F.lit("")).alias("part"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     rows = rows.mapInArrow(_judge, "doc_id long, part string, text binary, fails int").join(marks, F.col("doc_id") == F.col("_labelled"), "left")
@@ -149,14 +144,8 @@ def start_failure_counts(docs: DataFrame, labels: DataFrame, counts_path: str, c
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n")), counts_path, batch_id)
 
-    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
-    try:
-        for k, v in STATE_SETTINGS.items():
-            spark.conf.set(k, v)
+    with keyed_state(docs.sparkSession):
         return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:  # a started stream keeps the settings it began with
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def filter_orders(counts: DataFrame) -> DataFrame:
