@@ -39,11 +39,6 @@ def weekend_flag(d: Column | str) -> Column:
     return F.when(F.weekday(_col(d)) >= 5, 1).otherwise(0).cast("int")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as double, null when den is 0 or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -17,9 +17,9 @@ from cohortflow import KEY
 
 
 def date_spine(spark, start, end) -> DataFrame:
-    """Every day of the inclusive range ``[start, end]`` as column ``day``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
+    """Every day of the inclusive range ``[start, end]`` as column ``day``; none if it ends before it starts."""
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return spark.range(1).select(F.explode(days).alias("day")).filter(F.col("day").between(start, end))
 
 
 def new_user_cohort(events: DataFrame, start=None, end=None,

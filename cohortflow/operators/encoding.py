@@ -50,12 +50,6 @@ def minmax_scale(df: DataFrame, columns: list[str], fit_on: DataFrame | None = N
     return minmax_apply(df, ranges), ranges
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per column."""
-    return {c: [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-            for c in columns}
-
-
 def one_hot(df: DataFrame, vocabulary: dict[str, list[str]], keep: list[str] | None = None) -> DataFrame:
     """A 0/1 column ``<column>_<level>`` per vocabulary level; a value outside the
     vocabulary, or null, is 0 in all of its columns.  No level is dropped."""

@@ -65,7 +65,7 @@ def retention_label_upsert(spark: SparkSession, root: str, n: int = 3, table_pat
     table_path = table_path or work_dir(spark, "label_table")
     if run_days is None:
         first, last = t.app_events.agg(F.min("event_date"), F.max("event_date")).first()
-        run_days = [first + dt.timedelta(days=n + i) for i in range((last - first).days - n + 1)] if first else []
+        run_days = [r.day for r in C.date_spine(spark, first + dt.timedelta(days=n), last).collect()] if first else []
     rows = upsert_labels(t, table_path, run_days, n)
     if run_days:
         upsert_labels(t, table_path, run_days[-1:], n)

@@ -49,3 +49,8 @@ def cohort_file_report(lines: DataFrame) -> DataFrame:
                                              F.count_if("blank").alias("blank_skipped"))
     return (blanks.join(ids, "file_name", "left")
             .fillna(0, subset=["ids", "repeated_removed"]))
+
+
+def load_id_files(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Cohort rows straight from raw id files."""
+    return cohort_file_load(read_id_files(spark, path_glob))

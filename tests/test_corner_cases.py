@@ -10,7 +10,7 @@ from cohortflow.operators import cohorts, encoding, features, profiling
 from cohortflow.plans import cohort_queries, feature_queries, model_queries
 from cohortflow.plans.common import labels, tables
 from cohortflow.session import work_dir
-from cohortflow.sources import ingest, kpi_sheet, sinks
+from cohortflow.sources import cohort_files, ingest, kpi_sheet, sinks
 from cohortflow.sources.tables import SCHEMAS, Tables
 
 DAY = dt.date(2024, 1, 1)
@@ -47,6 +47,13 @@ def test_cohort_lists_return_every_id_as_stored(spark):
     assert sorted(map(tuple, sinks.read_cohort_lists(spark, path).collect())) == sorted((i, DAY) for i in IDS)
 
 
+def test_raw_id_files_are_dated_by_their_name(spark, tmp_path):
+    for name, text in {"userid_2024-05-01": "a\n b\r\n\na\n", "userid_2024-05-02": "a", "userid_2024-05-xx": "c\n", "notes.txt": "d\n"}.items():
+        (tmp_path / name).write_text(text, newline="")
+    got = sorted(map(tuple, cohort_files.load_id_files(spark, f"{tmp_path}/*").collect()))
+    assert got == [("a", dt.date(2024, 5, 1)), ("a", dt.date(2024, 5, 2)), ("b", dt.date(2024, 5, 1))]
+
+
 def write_tables(spark, events):
     """All tables, empty but for the event log."""
     root = work_dir(spark, "t_tables")
