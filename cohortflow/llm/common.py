@@ -61,6 +61,28 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, total: int,
     return joined.select(*rows.columns, *(found[c].alias(c) for c in values))
 
 
+def may_match(rows: DataFrame, keys: list[Column], table: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
+    """``rows`` without most of those for which none of ``keys`` is a ``key`` of ``table``, to join the rest.
+
+    One bit is kept for each hash of a key, so at most ``bits`` are broadcast (16 MB).  No row that matches is lost; with far
+    more keys than bits, all rows stay."""
+    size = 1 << 15  # bits that one bitmap of Spark's holds
+
+    def spot(value):
+        return F.pmod(F.xxhash64(value), F.lit(bits))
+
+    spots = table.select(F.shiftright(spot(F.col(key)), 15).alias("_part"), (spot(F.col(key)) % size).alias("_at"))
+    maps = spots.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_at").alias("_bits"))
+    columns, held = rows.columns, F.lit(False)
+    for i, value in enumerate(keys):
+        rows = rows.join(F.broadcast(maps.select(F.col("_part").alias(f"_part{i}"), F.col("_bits").alias(f"_bits{i}"))),
+                         F.shiftright(spot(value), 15) == F.col(f"_part{i}"), "left")
+        at = (spot(value) % size).cast("int")
+        byte = F.conv(F.hex(F.substring(f"_bits{i}", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+        held = held | F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    return rows.where(held).select(*columns)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` names it, also in lambdas."""
     return F.transform(F.array(value), use)[0]

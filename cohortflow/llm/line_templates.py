@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import blocks, discard, look_up, once, read, saved, texts
+from cohortflow.llm.common import blocks, discard, look_up, may_match, once, read, saved, texts
 
 VARIABLE = re.compile(r"\S*\d\S*")
 SHORT, STRETCH = 8, 16
@@ -155,10 +155,13 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
 
     A group of up to ``together`` different lines is counted in one place, a larger one word by word."""
     at = ["doc_id", "text_hash", "line"]
-    different = lines.where("words IS NOT NULL").groupBy("key").agg(F.min(F.struct(*at)).alias("at"), F.first("ends").alias("ends"), F.count("*").alias("n"))
+    lines = lines.where("words IS NOT NULL")
+    groups = lines.groupBy("key").agg(F.first("ends").alias("ends")).select(F.posexplode("ends").alias("side", "end"))
+    alike = saved(groups.groupBy("side", "end").agg(F.count("*").alias("lines")).where("lines > 1"), "alike")
+    lines = may_match(lines, [F.col("ends")[0], F.col("ends")[1]], alike, "end")  # words are shuffled only for these
+    different = lines.groupBy("key").agg(F.min(F.struct(*at)).alias("at"), F.first("ends").alias("ends"), F.count("*").alias("n"))
     different = different.select("key", "n", "at.*", F.posexplode("ends").alias("side", "end"))
-    alike = different.groupBy("side", "end").agg(F.count("*").alias("lines")).where("lines > 1")
-    members = different.join(alike, ["side", "end"]).join(lines.where("words IS NOT NULL").select(*at, "key", "words"), [*at, "key"])
+    members = different.join(alike, ["side", "end"]).join(lines.select(*at, "key", "words"), [*at, "key"])
     members = saved(members.select("key", "n", "side", "end", "lines", "words").dropDuplicates(["key", "side"]), "alike_lines")
     result = "key long, n long, templates array<long>"
     small = members.where(F.col("lines") <= together).select("key", "n", "side", "end", "words")
@@ -181,7 +184,7 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
         found = found.unionByName(counted.mapInArrow(leave_open, result))
     found = found.where(F.size("templates") > 0).groupBy("key", "n").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates"))
     found = saved(found, "fields")
-    discard(members)
+    discard(members, alike)
     return found
 
 

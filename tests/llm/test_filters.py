@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow.llm import decontamination, line_templates, quality, simhash, toxicity
-from cohortflow.llm.common import read
+from cohortflow.llm.common import may_match, read
 from cohortflow.llm.labelled import fit_logistic
 
 ODD = [(1, None), (2, ""), (3, " \n \n"), (None, "no id here"), (4, "x" * 200_000), (4, "x" * 200_000), (5, "é😀\x00 ok")]
@@ -165,3 +166,12 @@ def test_fields_may_stand_anywhere_in_a_line(docs):
     parsed = line_templates.parse_lines(docs(rows + [(50 + i, f"the next train to the old {i * 'a'} b will leave in ten minutes") for i in range(1, 50)]))
     together, apart = ({r.key: set(r.templates) for r in line_templates.line_templates(parsed, n).collect()} for n in (100, 1))
     assert together == apart and together
+
+
+def test_a_filter_before_a_join_loses_no_match(spark):
+    table = spark.range(0, 30_000, 3).select((F.col("id") * 7919 - 5).alias("k"))
+    rows = spark.range(30_000).select("id", F.lit(None).cast("long").alias("a"), (F.col("id") * 7919 - 5).alias("b"))
+    for bits, most in ((1 << 24, 10_100), (1 << 15, 20_000)):
+        left = may_match(rows, [F.col("a"), F.col("b")], table, "k", bits)
+        assert left.columns == rows.columns and left.where("id % 3 = 0").count() == 10_000 <= left.count() <= most
+    assert may_match(rows, [F.col("b")], table.limit(0), "k").count() == 0
