@@ -158,7 +158,7 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
     lines = lines.where("words IS NOT NULL")
     groups = lines.groupBy("key").agg(F.first("ends").alias("ends")).select(F.posexplode("ends").alias("side", "end"))
     alike = saved(groups.groupBy("side", "end").agg(F.count("*").alias("lines")).where("lines > 1"), "alike")
-    lines = may_match(lines, [F.col("ends")[0], F.col("ends")[1]], alike, "end")  # words are shuffled only for these
+    lines = saved(may_match(lines, [F.col("ends")[0], F.col("ends")[1]], alike, "end"), "likely")  # words are shuffled only for these
     different = lines.groupBy("key").agg(F.min(F.struct(*at)).alias("at"), F.first("ends").alias("ends"), F.count("*").alias("n"))
     different = different.select("key", "n", "at.*", F.posexplode("ends").alias("side", "end"))
     members = different.join(alike, ["side", "end"]).join(lines.select(*at, "key", "words"), [*at, "key"])
@@ -184,7 +184,7 @@ def line_templates(lines: DataFrame, together: int = 100_000) -> DataFrame:
         found = found.unionByName(counted.mapInArrow(leave_open, result))
     found = found.where(F.size("templates") > 0).groupBy("key", "n").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates"))
     found = saved(found, "fields")
-    discard(members, alike)
+    discard(members, alike, lines)
     return found
 
 
