@@ -1,7 +1,9 @@
 """Quality, toxicity, contamination and recurring lines.  All texts are made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +177,34 @@ def test_a_filter_before_a_join_loses_no_match(spark):
         left = may_match(rows, [F.col("a"), F.col("b")], table, "k", bits)
         assert left.columns == rows.columns and left.where("id % 3 = 0").count() == 10_000 <= left.count() <= most
     assert may_match(rows, [F.col("b")], table.limit(0), "k").count() == 0
+
+
+def test_shards_do_not_change_what_is_found(spark, docs):
+    """Equal to scoring every item against every passage, in one shard or many."""
+    items = [(i, prose(i % 25, 20 + i % 7) + f" only{i}") for i in range(40)]
+    rows = docs([(i, f"{prose(300 + i, 30)} {items[i][1] if i % 3 else prose(i, 9)} {prose(400 + i, 50)}") for i in range(40)] + ODD)
+    table = spark.createDataFrame(items, "item_id long, text string")
+    one, some, many = (sorted(map(tuple, decontamination.find_contamination(rows, table, threshold=0.3, overlap=0.5, **options).collect()))
+                       for options in ({}, {"items_in_shard": 9}, {"items_in_shard": 3, "shards_in_scan": 2}))
+    assert one == some == many and {(i, i) for i in range(40) if i % 3} <= {(d, i) for d, i, *_ in one}
+
+    words = {i: decontamination.WORD.findall(t) for i, t in items}
+    mean, longest = sum(map(len, words.values())) / len(words), max(map(len, words.values()))
+    held_by = Counter(w for item in words.values() for w in set(item))
+
+    def weights(item):
+        return {w: math.log1p((len(items) - held_by[w] + 0.5) / (held_by[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+                for w, n in Counter(item).items()}
+
+    expected = {}
+    for row in rows.where("doc_id IS NOT NULL AND digest = 'x' AND length(text) < 9999").collect():
+        text = decontamination.WORD.findall(row.text.lower())
+        for i, item in words.items():
+            weight = weights(item)
+            for at in range(0, len(text), longest):
+                passage = text[at:at + 2 * longest]
+                score = sum(weight[w] for w in weight.keys() & set(passage)) / sum(weight.values())
+                runs, there = ({tuple(x[k:k + 5]) for k in range(len(x) - 4)} for x in (item, passage))
+                if score >= 0.3 and len(runs & there) >= 0.5 * len(runs):
+                    expected[row.doc_id, i] = max(score, expected.get((row.doc_id, i), 0))
+    assert {(d, i): s for d, i, s, *_ in one} == pytest.approx(expected)
