@@ -3,7 +3,10 @@ named paths of strictly adjacent tokens."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
@@ -47,87 +50,82 @@ def action_sequence(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(*KEY).agg(F.transform(packed, lambda s: s["token"]).alias("actions"))
 
 
-def _self_overlapping(path: list[str]) -> bool:
-    """True when a proper prefix of the path equals a suffix, so matches could overlap."""
-    return any(path[:k] == path[-k:] for k in range(1, len(path)))
-
-
-def _window_counts(tokens: DataFrame, paths: dict[str, list[str]], bucket_seconds: int = 60) -> DataFrame:
-    """Counts of non-self-overlapping paths: a match starts at every token whose next
-    tokens spell the path, so the count is a sum over rows.
-
-    A user-day is split into buckets of ``bucket_seconds`` of event time, so that one
-    account with a very long day never lands whole in one window.  The next tokens of
-    a row come from its own bucket, or past the bucket's end from the first tokens of
-    the following non-empty buckets (a small per-bucket table).
-    """
-    depth = max(len(p) for p in paths.values())
-    ahead = depth - 1
-    bucket = F.floor(ntz_micros("event_time") / F.lit(bucket_seconds * 1_000_000))
-    rows = tokens.select(*KEY, *ORDER).withColumn("_b", bucket)
-    wb = Window.partitionBy(*KEY, "_b").orderBy(*ORDER)
-    wall = Window.partitionBy(*KEY, "_b")
-    ranked = (rows.withColumn("_rn", F.row_number().over(wb)).withColumn("_cnt", F.count(F.lit(1)).over(wall))
-              .select("*", *[F.lead("token", j).over(wb).alias(f"_in{j}") for j in range(1, ahead + 1)]))
-    if ahead:
-        heads = (ranked.filter(F.col("_rn") <= ahead).groupBy(*KEY, "_b")
-                 .agg(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "token"))),
-                                  lambda x: x["token"]).alias("_head")))
-        wk = Window.partitionBy(*KEY).orderBy("_b")
-        following = F.flatten(F.array(*[F.coalesce(F.lead("_head", i).over(wk), F.array().cast("array<string>"))
-                                        for i in range(1, ahead + 1)]))
-        nxt = heads.select(*KEY, "_b", F.slice(following, 1, ahead).alias("_next"))
-        ranked = ranked.join(nxt, [*KEY, "_b"], "left")
-    cols = [F.col("token").alias("t0")]
-    for j in range(1, ahead + 1):
-        past = F.col("_rn") + F.lit(j) - F.col("_cnt")
-        spill = F.when(past > 0, F.try_element_at(F.col("_next"), past.cast("int")))
-        cols.append(F.coalesce(F.col(f"_in{j}"), spill).alias(f"t{j}"))
-    nxt_tokens = ranked.select(*KEY, *cols)
-    aggs = []
-    for name, path in paths.items():
-        cond = None
-        for i, tok in enumerate(path):
-            c = F.col(f"t{i}") == F.lit(tok)
-            cond = c if cond is None else cond & c
-        aggs.append(F.count_if(cond).alias(name))
-    return nxt_tokens.groupBy(*KEY).agg(*aggs)
-
-
-_OPEN, _CLOSE = "\u0001", "\u0002"
-
-
-def _wrap(tok):
-    return F.concat(F.lit(_OPEN), tok, F.lit(_CLOSE))
-
-
-def _regex_counts(tokens: DataFrame, paths: dict[str, list[str]]) -> DataFrame:
-    """Counts by a left-to-right, non-overlapping regex scan of the wrapped sequence;
-    used for paths whose matches can overlap."""
-    clean = F.regexp_replace("token", f"[{_OPEN}{_CLOSE}]", "")
-    seq = action_sequence(tokens.withColumn("token", clean))
-    text = F.array_join(F.transform("actions", _wrap), "")
-    out = seq.select(*KEY, text.alias("_text"))
-    cols = []
-    for name, path in paths.items():
-        pattern = "".join(_OPEN + r"\Q" + t + r"\E" + _CLOSE for t in path)
-        cols.append(F.regexp_count("_text", F.lit(pattern)).cast("long").alias(name))
-    return out.select(*KEY, *cols)
+def path_steps(paths: list[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray, list[int]]:
+    """The automaton that follows all ``paths`` at once: its tokens, for each token (last: any other) and state the next
+    state and the paths completed, and the first state of each path.
+
+    A path has a state for each number of its tokens that may have been seen, and starts afresh once it is complete."""
+    tokens = sorted({t for path in paths for t in path})
+    firsts = np.cumsum([0, *map(len, paths)]).tolist()
+    ends = np.zeros((len(tokens) + 1, firsts[-1]), np.int32)
+    counts = np.zeros(ends.shape, np.int64)
+    for first, path in zip(firsts, paths):
+        for seen in range(len(path)):
+            for row, token in enumerate([*tokens, None]):
+                trail = [*path[:seen], token]
+                now = max(n for n in range(len(trail) + 1) if trail[len(trail) - n:] == path[:n])
+                ends[row, first + seen] = first + now % len(path)
+                counts[row, first + seen] = now == len(path)
+    return tokens, ends, counts, firsts[:-1]
+
+
+def combine_runs(begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each run of rows, a run starting where ``begins`` is set.  A row maps every state to the state after
+    it and the paths completed on the way, so two neighbours make one, in any order."""
+    run = np.cumsum(begins)
+    while True:
+        second = (np.arange(len(run)) - np.searchsorted(run, run)) % 2 == 1
+        if not second.any():
+            return ends, counts
+        after = np.flatnonzero(second)
+        between = ends[after - 1]
+        counts[after - 1] += np.take_along_axis(counts[after], between, 1)
+        ends[after - 1] = np.take_along_axis(ends[after], between, 1)
+        run, ends, counts = run[~second], ends[~second], counts[~second]
 
 
 def path_counts(cohorts: DataFrame, tokens: DataFrame, paths: dict | None = None,
-                bucket_seconds: int = 60) -> DataFrame:
+                bucket_seconds: int = 600) -> DataFrame:
     """Non-overlapping left-to-right occurrences of each path as strictly adjacent
-    tokens; null for a cohort row without tokens."""
+    tokens; null for a cohort row without tokens.
+
+    A day is cut into buckets of time, and each piece of a bucket becomes one row that says what it does to a path
+    begun before it.  These rows are then followed in order, so the tokens of a very long day are never in one place.
+    """
     paths = paths or PATHS
-    simple = {k: v for k, v in paths.items() if not _self_overlapping(v)}
-    general = {k: v for k, v in paths.items() if _self_overlapping(v)}
-    out = cohorts.select(*KEY)
-    if simple:
-        out = out.join(_window_counts(tokens, simple, bucket_seconds), KEY, "left")
-    if general:
-        out = out.join(_regex_counts(tokens, general), KEY, "left")
-    return out.select(*KEY, *[F.col(k).cast("long").alias(k) for k in paths])
+    known, ends, counts, firsts = path_steps(list(paths.values()))
+    names = ["user_id", "cohort_date", "bucket"]
+
+    def pieces(batches):
+        piece = 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            begins = np.zeros(batch.num_rows, bool)
+            begins[0] = True
+            for name in names:
+                column = batch.column(name)
+                begins[1:] |= pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
+            token = pc.fill_null(pc.index_in(batch.column("token"), pa.array(known, pa.string())), len(known)).to_numpy(zero_copy_only=False)
+            after, found = combine_runs(begins, ends[token], counts[token])
+            rows = batch.select(names).filter(pa.array(begins))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(range(piece, piece + len(after)), pa.int64()), pa.array(list(after), pa.list_(pa.int32())),
+                 pa.array(list(found), pa.list_(pa.int64()))], [*names, "piece", "ends", "counts"])
+            piece += len(after)
+
+    bucket = F.coalesce(F.floor(ntz_micros("event_time") / F.lit(bucket_seconds * 1_000_000)), F.lit(-1 << 62)).cast("long")
+    rows = tokens.select(*KEY, *ORDER, bucket.alias("bucket")).repartition(*names).sortWithinPartitions(*names, *ORDER).select(*names, "token")
+    done = rows.mapInArrow(pieces, "user_id string, cohort_date date, bucket long, piece long, ends array<int>, counts array<long>")
+    done = done.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("bucket", "piece", "ends", "counts"))).alias("pieces"))
+    start = F.struct(F.array(*map(F.lit, firsts)).alias("at"), F.array(*[F.lit(0).cast("long")] * len(firsts)).alias("n"))
+
+    def follow(so_far, piece):
+        return F.struct(F.transform(so_far["at"], lambda at: piece["ends"][at]).alias("at"),
+                        F.zip_with(so_far["n"], so_far["at"], lambda n, at: n + piece["counts"][at]).alias("n"))
+
+    done = done.select(*KEY, F.aggregate("pieces", start, follow, lambda end: end["n"]).alias("n"))
+    return cohorts.select(*KEY).join(done, KEY, "left").select(*KEY, *[F.col("n")[i].alias(name) for i, name in enumerate(paths)])
 
 
 def first_day_funnel(cohorts: DataFrame, tokens: DataFrame, counts: DataFrame) -> DataFrame:

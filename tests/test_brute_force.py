@@ -29,7 +29,7 @@ def count_paths(tokens, path):
     return n
 
 
-@pytest.mark.parametrize("seed,bucket", [(1, 60), (2, 1), (3, 2), (4, 1)])
+@pytest.mark.parametrize("seed,bucket", [(1, 60), (2, 1), (3, 2), (4, 600)])
 def test_path_counts_match_a_scan(spark, seed, bucket):
     rnd = random.Random(seed)
     alphabet = ["a", "b", "c"]
@@ -47,9 +47,14 @@ def test_path_counts_match_a_scan(spark, seed, bucket):
     tokens = spark.createDataFrame(rows, "user_id string, cohort_date date, event_time timestamp_ntz, "
                                          "receive_time timestamp_ntz, token string")
     cohorts = tokens.select(*KEY).distinct()
-    got = {r.user_id: {k: r[k] for k in paths}
-           for r in P.path_counts(cohorts, tokens, paths, bucket_seconds=bucket).collect()}
-    assert got == expected
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(records)
+    for most in (usual, "3"):  # buckets may be cut anywhere
+        spark.conf.set(records, most)
+        got = {r.user_id: {k: r[k] for k in paths}
+               for r in P.path_counts(cohorts, tokens, paths, bucket_seconds=bucket).collect()}
+        spark.conf.set(records, usual)
+        assert got == expected
 
 
 def knn_brute(rows, features, k=5):
