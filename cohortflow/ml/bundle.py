@@ -1,25 +1,19 @@
-"""A fitted churn bundle: everything training learned, saved together so that scoring a
-later cohort applies exactly the same fills, vocabulary, scaling, segment centres and
-model, and fits nothing."""
+"""A fitted churn bundle: everything training learned.  It is saved as one ``PipelineModel``, so that scoring a
+later cohort applies exactly the same fills, vocabulary, scaling, segment centres and model, and fits nothing."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass
 
-from pyspark.ml.classification import (LogisticRegressionModel, RandomForestClassificationModel,
-                                       GBTClassificationModel)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
-from cohortflow.ml.models import assemble, with_probability
-from cohortflow.operators import cleaning as K
+from cohortflow.ml.models import with_probability
+from cohortflow.ml.stages import FillMissing, IndicatorColumns, RangeScaling, SegmentIndicators
 from cohortflow.operators import encoding as E
-from cohortflow.operators import segments as G
-
-_MODEL_TYPES = {"forest": RandomForestClassificationModel, "logistic": LogisticRegressionModel,
-                "gbt": GBTClassificationModel}
 
 
 @dataclass
@@ -32,42 +26,34 @@ class ChurnBundle:
     centres: list
     feature_list: list
     label: str = "y"
-    model_kind: str = "forest"
     segments: int = 0  # indicator columns, also where fewer centres were found
-    extra: dict = field(default_factory=dict)
     model: object = None
 
     def check(self) -> None:
         if self.label in self.feature_list:
             raise ValueError(f"the label {self.label!r} is in the feature list")
 
-    def features(self, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
-        """Feature rows -> ``keep`` plus the model's columns, using only saved state.  All of it is
-        arithmetic on one row."""
-        filled = K.fill_defaults(rows, self.category_columns, self.fill_category)
-        encoded = E.one_hot(filled, self.vocabulary, keep=[*keep, *self.ranges])
-        scaled = E.minmax_apply(encoded, {k: tuple(v) for k, v in self.ranges.items()})
-        segmented = G.assign_segments(scaled, self.segment_columns, self.centres, "segment")
-        return E.align_columns(G.segment_indicators(segmented, "segment", max(self.segments, len(self.centres))), self.feature_list, keep=list(keep))
+    def encoding(self) -> list:
+        """The stages that turn feature rows into the model's columns."""
+        return [FillMissing(columns=self.category_columns, category=self.fill_category),
+                IndicatorColumns(vocabulary=self.vocabulary), RangeScaling(ranges=self.ranges),
+                SegmentIndicators(columns=self.segment_columns, centres=self.centres,
+                                  count=max(self.segments, len(self.centres)))]
 
-    def score(self, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
-        """``keep``, probability of class 1 and the predicted class for feature rows."""
-        feats = assemble(self.features(rows, keep), self.feature_list)
-        pred = with_probability(self.model.transform(feats))
-        return pred.select(*keep, F.col("p1").alias("probability"), "prediction")
+    def pipeline(self) -> PipelineModel:
+        vector = VectorAssembler(inputCols=self.feature_list, outputCol="features")
+        return PipelineModel([*self.encoding(), vector, self.model])
+
+    def features(self, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
+        """Feature rows -> ``keep`` plus the model's columns."""
+        return E.align_columns(PipelineModel(self.encoding()).transform(rows), self.feature_list, keep=list(keep))
 
     def save(self, path: str) -> None:
         self.check()
-        meta = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "model"}
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
-        self.model.write().overwrite().save(f"{path}/model")
+        self.pipeline().write().overwrite().save(path)
+
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ChurnBundle":
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        bundle = cls(**meta)
-        bundle.model = _MODEL_TYPES[bundle.model_kind].load(f"{path}/model")
-        bundle.check()
-        return bundle
+def score(pipeline: PipelineModel, rows: DataFrame, keep: tuple[str, ...] | list[str] = KEY) -> DataFrame:
+    """``keep``, probability of class 1 and the predicted class for feature rows."""
+    pred = with_probability(pipeline.transform(rows))
+    return pred.select(*keep, F.col("p1").alias("probability"), "prediction")

@@ -3,8 +3,10 @@ segments, and per-segment reports.
 
 The PCA covariance is one aggregate of sums (a ``d x d`` matrix, model-sized) and the
 eigen-decomposition runs on it alone.  k-means fits run on distinct feature vectors
-with their counts as weights, which gives the same objective as the rows, and
-restarts run as concurrent Spark jobs.
+with their counts as weights, which gives the same objective as the rows.  Where there
+are too many distinct vectors, as in continuous data, they run on a weighted summary of
+all rows (see ``weighted_vectors``), and costs are then taken over all rows.  Restarts run
+as concurrent Spark jobs.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 
 from cohortflow import KEY
 from cohortflow.ml.models import retry_transient
+from cohortflow.session import materialize
+
+# Distinct vectors that k-means is fitted on; more are summarised by about as many.
+MOST_VECTORS = 200_000
 
 
 def covariance(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -71,15 +77,21 @@ def pca_apply(df: DataFrame, model: dict, keep: list[str] | None = None) -> Data
     return df.select(*cols)
 
 
-def _weighted_vectors(df: DataFrame, columns: list[str], rows_per_partition: int = 200_000) -> DataFrame:
-    """Distinct vectors with their row counts as weights, in as few partitions as their
-    number needs (iterative fits pay a task per partition per iteration)."""
-    x = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns]
-    grouped = df.select(*x).groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    pts = VectorAssembler(inputCols=columns, outputCol="features").transform(grouped).select("features", "w")
-    pts = pts.persist()
-    n = pts.count()
-    return pts.coalesce(max(1, -(-n // rows_per_partition))).persist(), pts
+def weighted_vectors(df: DataFrame, columns: list[str], most: int = MOST_VECTORS, seed: int = 0) -> tuple[DataFrame, bool]:
+    """Vectors ``features`` with weights ``w`` that stand for all rows, and whether they are exact.
+
+    Up to about ``most`` distinct vectors are returned with their row counts.  Of more, about ``most`` rows are
+    drawn, half of the chance equal for all rows and half in proportion to the squared distance from the mean, so that
+    far groups are not missed; a row weighs the inverse of its chance.  The cost of any centres over the summary is then close to
+    their cost over all rows, and memory doesn't grow with the rows."""
+    rows = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns]).withColumn("w", F.lit(1.0))
+    exact = rows.agg(F.approx_count_distinct(F.xxhash64(*columns), 0.02)).first()[0] <= most
+    if not exact:
+        mean, cov, n = covariance(df, columns)
+        chance = F.least(F.lit(1.0), most * (0.5 / n + _squared_distance(columns, mean) * (0.5 / (np.trace(cov) * (n - 1)))))
+        rows = rows.withColumn("w", 1 / chance).filter(F.rand(seed) * F.col("w") < 1)
+    grouped = rows.groupBy(*columns).agg(F.sum("w").alias("w"))
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(grouped).select("features", "w"), exact
 
 
 def total_sum_of_squares(df: DataFrame, columns: list[str]) -> float:
@@ -94,69 +106,79 @@ def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int, init: str):
 
 
 def _fit_many(df: DataFrame, columns: list[str], jobs: list[tuple[int, int]], max_iter: int, init: str,
-              parallelism: int) -> dict[int, list]:
-    """Run the (k, seed) fits as concurrent Spark jobs over one weighted point set."""
-    points, raw = _weighted_vectors(df, columns)
+              parallelism: int, most: int, rows_per_partition: int = 200_000) -> dict[int, tuple[float, list]]:
+    """Run the (k, seed) fits as concurrent Spark jobs over one weighted point set, in as few partitions as it needs
+    (iterative fits pay a task per partition per iteration).  Returns the best cost and centres of each k."""
+    points, exact = weighted_vectors(df, columns, most)
+    # MLlib picks first centres without regard to weights: on a summary each way of picking them misses some optima.
+    inits = [init] if exact else ["k-means||", "random"]
+    points = materialize(points)
+    points = points.coalesce(max(1, -(-points.count() // rows_per_partition))).persist()
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fits = list(pool.map(lambda job: (job[0], _fit_one(points, job[0], job[1], max_iter, init)), jobs))
+            fits = list(pool.map(lambda job: (job[0], _fit_one(points, job[0], job[1], max_iter, inits[job[1] % len(inits)])), jobs))
     finally:
         points.unpersist()
-        raw.unpersist()
-    out: dict[int, list] = {}
-    for k, fit in fits:
-        out.setdefault(k, []).append(fit)
-    return out
+    best = {k: min((fit for j, fit in fits if j == k), key=lambda f: f[0]) for k, _ in jobs}
+    if exact:
+        return best
+    costs = inertias(df, columns, [centres for _, centres in best.values()])
+    return {k: (cost, centres) for cost, (k, (_, centres)) in zip(costs, best.items())}
 
 
 def fit_kmeans(df: DataFrame, columns: list[str], k: int, restarts: int = 10, seed: int = 0,
-               max_iter: int = 30, parallelism: int = 8, init: str = "k-means||") -> tuple[float, list[list[float]]]:
+               max_iter: int = 30, parallelism: int = 8, init: str = "k-means||",
+               most: int = MOST_VECTORS) -> tuple[float, list[list[float]]]:
     """Best of ``restarts`` seeded k-means fits by within-cluster sum of squares.
-    Returns the inertia and the centres sorted lexicographically."""
+    Returns the inertia over all rows and the centres sorted lexicographically."""
     if k == 1:
         mean, _, _ = covariance(df, columns)
         return total_sum_of_squares(df, columns), [mean.tolist()]
-    fits = _fit_many(df, columns, [(k, s) for s in range(seed, seed + restarts)], max_iter, init, parallelism)[k]
-    cost, centres = min(fits, key=lambda f: f[0])
+    cost, centres = _fit_many(df, columns, [(k, s) for s in range(seed, seed + restarts)], max_iter, init, parallelism, most)[k]
     return float(cost), sorted(centres)
 
 
+def _squared_distance(columns: list[str], centre):
+    expr = None
+    for c, v in zip(columns, centre):
+        diff = F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(float(v))
+        expr = diff * diff if expr is None else expr + diff * diff
+    return expr
+
+
 def assign_segments(df: DataFrame, columns: list[str], centres: list[list[float]],
                     out: str = "segment") -> DataFrame:
     """Index of the nearest centre, ties to the lower index, as column arithmetic."""
-    dists = []
-    for centre in centres:
-        expr = None
-        for c, v in zip(columns, centre):
-            diff = F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(float(v))
-            expr = diff * diff if expr is None else expr + diff * diff
-        dists.append(expr)
+    dists = [_squared_distance(columns, centre) for centre in centres]
     numbered = [F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]
     best = F.least(*numbered) if len(numbered) > 1 else numbered[0]
     return df.withColumn(out, best["i"].cast("int"))
 
 
+def inertias(df: DataFrame, columns: list[str], centre_sets: list[list[list[float]]]) -> list[float]:
+    """For each set of centres, the sum of squared distances of all rows to their nearest one, in one pass."""
+    sums = []
+    for centres in centre_sets:
+        nearest = F.array_min(F.array(*[_squared_distance(columns, centre) for centre in centres]))
+        sums.append(F.coalesce(F.sum(nearest), F.lit(0.0)))
+    return list(df.agg(*sums).first())
+
+
 def inertia(df: DataFrame, columns: list[str], centres: list[list[float]]) -> float:
     """Sum of squared distances of rows to their nearest centre."""
-    best = None
-    for centre in centres:
-        expr = None
-        for c, v in zip(columns, centre):
-            diff = F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(float(v))
-            expr = diff * diff if expr is None else expr + diff * diff
-        best = expr if best is None else F.least(best, expr)
-    return float(df.agg(F.sum(best)).first()[0] or 0.0)
+    return inertias(df, columns, [centres])[0]
 
 
 def kmeans_sweep(df: DataFrame, columns: list[str], ks=range(1, 20), restarts: int = 10, seed: int = 0,
-                 max_iter: int = 30, parallelism: int = 8, init: str = "random") -> list[tuple[int, float]]:
+                 max_iter: int = 30, parallelism: int = 8, init: str = "random",
+                 most: int = MOST_VECTORS) -> list[tuple[int, float]]:
     """Best inertia of ``restarts`` seeded fits for each k; k = 1 is the total sum of
     squares about the mean.  All fits share one weighted point set."""
     ks = list(ks)
     tss = total_sum_of_squares(df, columns)
     jobs = [(k, s) for k in ks if k > 1 for s in range(seed, seed + restarts)]
-    fits = _fit_many(df, columns, jobs, max_iter, init, parallelism) if jobs else {}
-    return [(int(k), tss if k == 1 else float(min(f[0] for f in fits[k]))) for k in ks]
+    fits = _fit_many(df, columns, jobs, max_iter, init, parallelism, most) if jobs else {}
+    return [(int(k), tss if k == 1 else float(fits[k][0])) for k in ks]
 
 
 def segment_profile(df: DataFrame, segment: str, columns: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import KEY
 from cohortflow.operators import features as FT
+from cohortflow.operators import page_vectors as V
 from cohortflow.operators import paths as P
 from cohortflow.plans.common import cohort_rows, feature_rows, kept_rows, tables, tokens
 from cohortflow.session import materialize, work_dir
@@ -70,6 +71,16 @@ def campaign_page_pivot(spark: SparkSession, root: str) -> DataFrame:
     return FT.campaign_page_pivot(cohorts, FT.campaign_page_views(cohorts, t.app_events))
 
 
+def campaign_page_vectors(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Campaign views of every cohort row as one sparse vector, for any number of titles.  The numbers of the titles are
+    kept in ``vocabulary_path``: a later run adds new titles behind those it finds there."""
+    t = tables(spark, root)
+    cohorts = cohort_rows(t)
+    views = materialize(FT.campaign_page_views(cohorts, t.app_events))
+    path = vocabulary_path or work_dir(spark, "campaign_titles")
+    return V.page_vectors(cohorts, views, V.update_vocabulary(views, path))
+
+
 def action_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens(tables(spark, root))
 

@@ -7,12 +7,13 @@ stages scan several times are checkpointed in the shared folder first.
 from __future__ import annotations
 
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import KEY
 from cohortflow.ml import models as M
-from cohortflow.ml.bundle import ChurnBundle
+from cohortflow.ml.bundle import ChurnBundle, score
 from cohortflow.operators import cleaning as K
 from cohortflow.operators import encoding as E
 from cohortflow.operators import features as FT
@@ -215,9 +216,8 @@ def train_forest_bundle(t, out_dir: str, kept: DataFrame | None = None, grid=Non
     train = M.bounded_rows(data.filter(F.col("split") == "train"), most_fitted)
     train = materialize(E.balanced_class_weights(train))
     rf = M.forest(grid[0])
-    model, best, _ = M.grid_search(rf, rf.numTrees, grid, train, folds)
-    bundle.model, bundle.model_kind = model, "forest"
-    bundle.extra = {"num_trees": int(best)}
+    model, _, _ = M.grid_search(rf, rf.numTrees, grid, train, folds)
+    bundle.model = model
     bundle.save(f"{out_dir}/bundle")
     pred = M.with_probability(model.transform(data))
     _report_all(pred).write.mode("overwrite").parquet(f"{out_dir}/classification_report")
@@ -238,7 +238,7 @@ def churn_logistic_training(spark: SparkSession, root: str, out_dir: str | None
     train = materialize(data.filter(F.col("split") == "train"))
     lr = M.logistic(train.count(), c=2.0, tol=0.0005)
     model, _, _ = M.grid_search(lr, lr.regParam, [lr.getRegParam()], train, folds)
-    bundle.model, bundle.model_kind = model, "logistic"
+    bundle.model = model
     bundle.save(f"{out_dir}/bundle")
     pred = M.with_probability(model.transform(data))
     _report_all(pred).write.mode("overwrite").parquet(f"{out_dir}/classification_report")
@@ -251,10 +251,9 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "bundle_roundtrip")
     t = tables(spark, root)
     bundle, _ = train_forest_bundle(t, out_dir)
-    before = bundle.score(split_rows(t).filter(F.col("split") == "test"))
+    before = score(bundle.pipeline(), split_rows(t).filter(F.col("split") == "test"))
     fresh = spark.newSession()
-    loaded = ChurnBundle.load(fresh, f"{out_dir}/bundle")
-    after = loaded.score(split_rows(tables(fresh, root)).filter(F.col("split") == "test"))
+    after = score(PipelineModel.load(f"{out_dir}/bundle"), split_rows(tables(fresh, root)).filter(F.col("split") == "test"))
     b = before.select(*KEY, F.col("prediction").alias("prediction_before"),
                       F.col("probability").alias("probability_before"))
     a = after.select(*KEY, F.col("prediction").alias("prediction_after"),
@@ -269,9 +268,9 @@ def settled_before(kept: DataFrame, day, n: int = 3) -> DataFrame:
     return kept.filter(F.date_add("cohort_date", n) < F.lit(day))
 
 
-def score_cohorts(t, cohorts: DataFrame, bundle: ChurnBundle) -> DataFrame:
+def score_cohorts(t, cohorts: DataFrame, pipeline: PipelineModel) -> DataFrame:
     """Every one of ``cohorts`` with its probability of retention; fits nothing and trims nothing."""
-    return bundle.score(feature_rows(t, cohorts)).select(
+    return score(pipeline, feature_rows(t, cohorts)).select(
         *KEY, "probability", (F.col("probability") <= 0.5).cast("int").alias("churn_predicted"))
 
 
@@ -291,7 +290,7 @@ def new_cohort_scoring(spark: SparkSession, root: str, days: int = 7, bundle_dir
         bundle_dir = work_dir(spark, "scoring_bundle")
         train_forest_bundle(t, bundle_dir, kept=settled_before(kept, first_scored))
     scored = kept.filter(F.col("cohort_date") >= F.lit(first_scored))
-    out = score_cohorts(t, scored, ChurnBundle.load(spark, f"{bundle_dir}/bundle"))
+    out = score_cohorts(t, scored, PipelineModel.load(f"{bundle_dir}/bundle"))
     out_path = out_path or work_dir(spark, "predicted_churn")
     out.filter("churn_predicted = 1").select(*KEY).write.mode("overwrite").parquet(out_path)
     return out
@@ -336,7 +335,7 @@ def retraining_backtest(spark: SparkSession, root: str, warm_up: int = 14, num_t
         scored = rows.filter(F.col("week_start") == F.lit(week))
         totals = scored.agg(F.count("*").alias("scored_rows"), F.count_if(F.col("y") == 1).alias("retained")).first()
         for name, (model, n, commoner) in (("retrained", fitted), ("first", first)):
-            scores = X.model_scores(model.score(scored, keep=[*KEY, "y"])).first()
+            scores = X.model_scores(score(model.pipeline(), scored, keep=[*KEY, "y"])).first()
             baseline = X.model_scores(scored.withColumn("prediction", F.lit(commoner))).first()
             line = [(week, name, n, totals.scored_rows, totals.retained, scores.weighted_f1, scores.accuracy, baseline.weighted_f1)]
             out = out.unionByName(spark.createDataFrame(line, out.schema))
