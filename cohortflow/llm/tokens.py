@@ -14,9 +14,11 @@ from itertools import chain, islice, repeat
 
 import numpy as np
 
-# A space that starts a word; vocabularies with leading spaces cut right before it.
-_WORD_START = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?:\s|\Z)|\x00")
+# A space or line break right before a word.  Vocabularies with leading spaces cut before such a space, and on both sides
+# of such a line break.
+_WORD_START = re.compile(r" (?=\S)|(?=\n\S)|(?<=\n)(?=\S)")
+# Texts without these can be cut by replacing alone.  One pattern for each sign is found faster than one for both.
+_LONG_SPACE, _LONG_BREAK = re.compile(r" (?:\s|\Z)"), re.compile(r"\n(?:\s|\Z)")
 # Western letters, which normalisers treat one by one, and marks that end a run of letters.
 _LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
 _MARKS = ".,!?;:#$%&*|"
@@ -32,7 +34,7 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 class WordEncoder:
     """``spaces`` says what the vocabulary does with the space before a word: "dropped", or
-    "leading" if it belongs to the word.  At most ``most`` words are remembered."""
+    "leading" if it belongs to the word, while a line break stands alone.  At most ``most`` words are remembered."""
 
     def __init__(self, vocabulary_text: str, spaces: str, most: int = 600_000):
         from tokenizers import Tokenizer
@@ -62,10 +64,10 @@ class WordEncoder:
 
     @staticmethod
     def _cut_leading(text: str) -> list[str]:
-        if _OTHER_SPACE.search(text):
+        if "\x00" in text or _LONG_SPACE.search(text) or _LONG_BREAK.search(text):
             cuts = [m.start() for m in _WORD_START.finditer(text)]
             return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        return text.replace(" ", "\x00 ").split("\x00")
+        return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word.  A run of letters, which most words are but for marks at the end,

@@ -99,3 +99,17 @@ def test_empty_table(spark, docs, tokenizer_dir, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_token_files(docs([]), path, vocabulary(KINDS[0][0], tokenizer_dir), "leading")
     assert token_files.token_digests(spark, path).count() == 0
+
+
+def test_ids_equal_plain_encoding_around_line_breaks():
+    import random
+
+    from cohortflow.llm.tokens import WordEncoder, vocabulary
+
+    rnd = random.Random(3)
+    signs = ["a", "B", "é", ".", "\n", "\n", " ", " ", "\t", "\r", "'s", "7", "\x00", "　", "\x85"]
+    texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 25))) for _ in range(5000)]
+    encoder = WordEncoder(vocabulary("byte_bpe_50k.json"), "leading")
+    ids, bounds = encoder.encode(texts, 0)
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b - 1].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [p.ids for p in plain]
