@@ -99,3 +99,14 @@ def test_labels_of_a_long_log_with_late_rows(spark):
     state = spark.read.format("statestore").option("stateVarName", "days").load(f"{work}/checkpoint")
     kept = [day.day for row in state.select("value.days").collect() for day in row.days]
     assert kept and min(kept) > dt.date(2024, 1, 15)  # timers removed what is settled
+
+
+def test_users_share_the_state_of_their_group(spark):
+    work = work_dir(spark, "t_stream_groups")
+    rows = [ev(f"{user:024x}", day, 9, "firstLogin") for user in range(40) for day in (1, 4)[:1 + user % 2]]
+    spark.createDataFrame(rows, SCHEMAS["app_events"]).coalesce(1).write.parquet(f"{work}/landing/s0")
+    run_to_end(LB.start_streaming_labels(event_stream(spark, f"{work}/landing/*"), f"{work}/labels", f"{work}/checkpoint", groups=3))
+    state = spark.read.format("statestore").option("stateVarName", "days").load(f"{work}/checkpoint")
+    assert 0 < state.count() <= 3
+    labels = LB.read_streaming_labels(spark, f"{work}/labels").collect()
+    assert len(labels) == 60 and sum(r.y for r in labels) == 20
