@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.session import spread
 from cohortflow.sources import sinks
 from cohortflow.sources.tables import EVENT_COLUMNS, SCHEMAS
 
@@ -34,7 +35,8 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 def ingest_events(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid, de-duplicated rows partitioned by ``event_date`` (each day in the
     input replaces that day) and invalid rows with their reason to the quarantine,
-    partitioned and replaced in the same way; rows without a day have a partition of their own.  Exact repeats collapse in a map-side combined distinct."""
+    partitioned and replaced in the same way; rows without a day have a partition of their own.  Rows are dealt out
+    before exact repeats collapse: few rows repeat, so that a table of those seen in each input file would save nothing."""
     valid, bad = validate(raw.select(*EVENT_COLUMNS))
-    sinks.write_partitions(valid.distinct(), table_path, "event_date")
+    sinks.write_partitions(spread(valid, raw.count(), *EVENT_COLUMNS).distinct(), table_path, "event_date")
     sinks.write_partitions(bad, quarantine_path, "event_date")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow import KEY
+from cohortflow import KEY, session
 from cohortflow.operators import cohorts, encoding, features, profiling
 from cohortflow.plans import cohort_queries, feature_queries, model_queries
 from cohortflow.plans.common import labels, tables
@@ -31,6 +31,19 @@ def test_an_id_with_a_line_break_is_quarantined_once_however_often_a_day_runs(sp
     assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["bad_distinct_id", "event_date_mismatch"]
 
 
+def test_a_larger_log_is_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_PARTITION", 2)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = spark.createDataFrame([event(title=str(i // 2)) for i in range(8 * usual)], SCHEMAS["app_events"])
+    assert session.enough_partitions(spark, 1) == usual
+    assert session.spread(raw, raw.count(), "title").rdd.getNumPartitions() == 4 * usual
+    dealt, spread = [], ingest.spread
+    monkeypatch.setattr(ingest, "spread", lambda df, n, *columns: dealt.append(n) or spread(df, n, *columns))
+    table = work_dir(spark, "t_ingest")
+    ingest.ingest_events(raw, table, work_dir(spark, "t_bad"))
+    assert dealt == [8 * usual] and spark.read.parquet(table).count() == 4 * usual
+
+
 IDS = [" a ", "b\t", "c,\"d\" ", "", "a\nb", "\r\nc\r", "\\n", "\\\\\n\\", "\"", "é\u2028"]
 
 
