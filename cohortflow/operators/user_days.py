@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.operators.features import DEMAND_COUNTS, first_day_activity
+from cohortflow.session import enough_partitions
 
 LOGIN = "firstLogin"
 
@@ -19,7 +20,7 @@ def write_user_days(events: DataFrame, table: str, path: str, buckets: int | Non
     """Write ``user_id, cohort_date, os, city``, the demand counts and the number of first ``logins`` as ``table`` of the
     session's catalog, with its files at ``path``; returns the table."""
     spark = events.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or enough_partitions(spark, events.count())
     days = first_day_activity(events, {**DEMAND_COUNTS, "logins": (LOGIN, None)})
     (days.repartition(buckets, "user_id").write.bucketBy(buckets, "user_id").sortBy("user_id", "cohort_date")
      .option("path", path).saveAsTable(table))
