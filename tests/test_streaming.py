@@ -2,6 +2,7 @@
 an exact repeat, a bad row, a device whose clock is years ahead and a restart from the checkpoint."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -59,6 +60,28 @@ def test_stream_ingest_keeps_each_valid_row_once(spark):
     assert [r.reason for r in spark.read.parquet(f"{w}/q").collect()] == ["bad_distinct_id"]
 
 
+def test_stream_ingest_keeps_late_rows_and_drops_late_repeats(spark):
+    """Made-up rows: each slice brings a new row, the first row again and one that the server had received ten days before."""
+    work = work_dir(spark, "t_stream_ingest_late")
+
+    def run():
+        queries = IN.start_event_ingest(event_stream(spark, f"{work}/landing/*"), f"{work}/t", f"{work}/q", f"{work}/c")
+        run_to_end(*queries)
+        return queries[0].recentProgress
+
+    for i in range(3):
+        rows = [ev(U1, 1, 9, "share"), ev(U1, 12 + i, 9, "share"), *[ev(U2, 2 + i, 9, "share", late_hours=1)] * 2]
+        spark.createDataFrame(rows, SCHEMAS["app_events"]).coalesce(1).write.parquet(f"{work}/landing/s{i}")
+        progress = run()
+    assert not any(p["stateOperators"] for p in progress)  # memory does not grow with the rows of a day
+    want = [(U1, 1), (U1, 12), (U1, 13), (U1, 14), (U2, 2), (U2, 3), (U2, 4)]
+    assert sorted((r.distinct_id, r.event_date.day) for r in IN.read_ingested(spark, f"{work}/t").collect()) == want
+    for name in ("2", ".2.crc"):  # as if the job had stopped after its last batch wrote, before that was noted
+        os.remove(f"{work.removeprefix('file:')}/c/valid/commits/{name}")
+    run()
+    assert sorted((r.distinct_id, r.event_date.day) for r in IN.read_ingested(spark, f"{work}/t").collect()) == want
+
+
 def test_stream_new_users_count_late_logins(spark):
     w = replay(spark, "t_stream_new", lambda s, w: (NU.start_daily_new_users(s, f"{w}/n", f"{w}/c"),))
     got = {r.cohort_date.day: r.new_users for r in NU.read_daily_new_users(spark, f"{w}/n").collect()}
